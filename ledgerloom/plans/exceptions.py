@@ -36,6 +36,17 @@ EXCEPTION_COLUMNS = [
 ]
 EXCEPTION_SCHEMA = StructType([StructField(c, StringType()) for c in EXCEPTION_COLUMNS])
 
+NOT_FOUND_SCHEMA = StructType(
+    [StructField("snap_date", DateType())]
+    + [StructField(c, StringType()) for c in ["remarks", "orgid", "staffid", "alias", "hrname", "custno"]]
+)
+MATCHED_SCHEMA = StructType(
+    [StructField("snap_date", DateType())]
+    + [StructField(c, StringType()) for c in
+       ["staffid", "alias", "hrname", "custno", "custname", "aliaskey", "primsec", "acctcode", "acctnoc"]]
+)
+TAGS_SCHEMA = StructType([StructField("custno", StringType())])
+
 # Remarks of the two derived feeds, each padded to 25 characters.
 REMARK_NAME_DISCREPANCY = "004 NAME DISCREPANCY     "
 REMARK_TAG_NOT_REMOVED = "005 FAILED TO REMOVE TAG "

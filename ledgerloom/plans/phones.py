@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ledgerloom.functions.dates import anniversary_of, date_from_parts, parts_form_date
 from ledgerloom.operators.dedupe import count_copies
@@ -24,6 +25,10 @@ PHONE_COLUMNS = [
     "updtyy", "updtmm", "updtdd", "updtime", "updoper", "trxapplcode", "trxapplno", "newphone",
 ]
 
+PHONE_SCHEMA = StructType(
+    [StructField(c, IntegerType() if c in ("updtyy", "updtmm", "updtdd") else StringType()) for c in PHONE_COLUMNS]
+)
+
 RESET_PROMPT = "0"
 
 # Days a backfill may cover in one job; the day list is broadcast.

@@ -1,0 +1,74 @@
+"""Upsert of keyed address updates by micro-batch, without a table format.
+
+Layout under the output folder:
+
+* ``candidates/v=<batch>/`` -- per reference, the extract row with the smallest
+  (rec_no, slot) seen up to that batch, and whether it is emitted;
+* ``updates/v=<batch>/`` -- the update rows (emitted candidates);
+* ``_commits/<batch>`` -- an empty marker written last.
+
+A version counts only once its marker exists, so a batch that fails half
+way is simply redone under the same batch id (Structured Streaming replays
+it after a restart) and overwrites its own uncommitted files.  Readers take
+the highest committed version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.dedupe import keep_first
+from ledgerloom.plans import addresses as A
+
+CANDIDATE_COLUMNS = ["addref", "rec_no", "slot", "custno", "town", "postcode", "state_id", "state_code", "country"]
+
+
+class KeyedUpsert:
+    def __init__(self, spark: SparkSession, out: str, master_first: DataFrame | None):
+        self.spark = spark
+        self.out = out.rstrip("/")
+        self.master_first = master_first
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.out).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # -- versions
+
+    def _committed(self) -> list[int]:
+        p = self._Path(f"{self.out}/_commits")
+        if not self._fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(p))
+
+    def _latest_before(self, batch_id: int) -> int | None:
+        earlier = [v for v in self._committed() if v < batch_id]
+        return earlier[-1] if earlier else None
+
+    def _commit(self, batch_id: int) -> None:
+        self._fs.create(self._Path(f"{self.out}/_commits/{batch_id}"), True).close()
+
+    # -- batches
+
+    def apply_batch(self, flat: DataFrame, batch_id: int) -> None:
+        if batch_id in self._committed():
+            return
+        batch_best = A.recode_extract(flat).select(*CANDIDATE_COLUMNS)
+        prev = self._latest_before(batch_id)
+        if prev is None:
+            merged = batch_best
+        else:
+            old = self.spark.read.parquet(f"{self.out}/candidates/v={prev}").select(*CANDIDATE_COLUMNS)
+            merged = keep_first(old.unionByName(batch_best), ["addref"], ["rec_no", "slot"])
+        cand_path = f"{self.out}/candidates/v={batch_id}"
+        merged.write.mode("overwrite").parquet(cand_path)
+        current = self.spark.read.parquet(cand_path)
+        updates = A.keyed_changes(A.merge_with_master(current, self.master_first))
+        updates.write.mode("overwrite").parquet(f"{self.out}/updates/v={batch_id}")
+        self._commit(batch_id)
+
+    def current_updates(self) -> DataFrame:
+        versions = self._committed()
+        if not versions:
+            raise RuntimeError("no committed batch yet")
+        return self.spark.read.parquet(f"{self.out}/updates/v={versions[-1]}")
