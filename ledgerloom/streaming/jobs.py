@@ -146,8 +146,8 @@ def address_updates_stream(
     slot) seen so far; a batch that brings a smaller one replaces it, and the
     update rows of the replaced references are recomputed against the
     master.  See :class:`KeyedUpsert` for the versioned, restartable layout."""
-    master_first = M.first_per_addref(M.parse_master(master_lines))
-    upsert = KeyedUpsert(spark, out, master_first)
+    upsert = KeyedUpsert(spark, out)
+    upsert.prepare_master(M.first_per_addref(M.parse_master(master_lines)))
     wide = _stream(spark, source, A.EXTRACT_SCHEMA, files_per_trigger)
     candidates = A.flatten_slots(wide)
     return (
@@ -163,4 +163,4 @@ def run_address_updates_stream(spark: SparkSession, root: str, out: str | None =
     out = out or run_dir(spark, "address_updates_stream")
     q = address_updates_stream(spark, table_source(root, "acct_extract"), M.read_master(spark, root), out)
     _drain(q)
-    return KeyedUpsert(spark, out, None).current_updates()
+    return KeyedUpsert(spark, out).current_updates()

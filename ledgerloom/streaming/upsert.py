@@ -1,39 +1,57 @@
 """Upsert of keyed address updates by micro-batch, without a table format.
 
-Layout under the output folder:
-
-* ``candidates/v=<batch>/`` -- per reference, the extract row with the smallest
-  (rec_no, slot) seen up to that batch, and whether it is emitted;
-* ``updates/v=<batch>/`` -- the update rows (emitted candidates);
-* ``_commits/<batch>`` -- an empty marker written last.
-
-A version counts only once its marker exists, so a batch that fails half
-way is simply redone under the same batch id (Structured Streaming replays
-it after a restart) and overwrites its own uncommitted files.  Readers take
-the highest committed version.
+References are spread over ``buckets`` hash buckets.  A micro-batch rewrites
+only the buckets its rows fall into, so its cost follows the batch, not the
+whole table.  Layout under the output folder:
+
+* ``master/bucket=<b>/`` -- the first master line per reference, written once;
+* ``candidates/v=<batch>/bucket=<b>/`` -- per reference, the extract row with
+  the smallest (rec_no, slot) seen so far, for the buckets that batch touched;
+* ``updates/v=<batch>/bucket=<b>/`` -- the emitted update rows of those buckets;
+* ``_commits/<batch>`` -- written last: the manifest naming, for every bucket,
+  the batch whose files hold its current rows.
+
+A batch counts only once its commit file exists.  A batch that fails half way
+is redone under the same id when the query restarts and overwrites its own
+uncommitted files; readers follow the newest manifest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ledgerloom.operators.dedupe import keep_first
 from ledgerloom.plans import addresses as A
 
 CANDIDATE_COLUMNS = ["addref", "rec_no", "slot", "custno", "town", "postcode", "state_id", "state_code", "country"]
+UPDATE_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in A.UPDATE_COLUMNS] + [StructField("in_master", BooleanType())]
+)
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
 class KeyedUpsert:
-    def __init__(self, spark: SparkSession, out: str, master_first: DataFrame | None):
+    def __init__(self, spark: SparkSession, out: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.out = out.rstrip("/")
-        self.master_first = master_first
+        self.buckets = buckets
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.out).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    # -- versions
+    # -- files
+
+    def _exists(self, path: str) -> bool:
+        return self._fs.exists(self._Path(path))
 
     def _committed(self) -> list[int]:
         p = self._Path(f"{self.out}/_commits")
@@ -41,34 +59,79 @@ class KeyedUpsert:
             return []
         return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(p))
 
-    def _latest_before(self, batch_id: int) -> int | None:
-        earlier = [v for v in self._committed() if v < batch_id]
-        return earlier[-1] if earlier else None
+    def _manifest(self, batch_id: int) -> dict[int, int]:
+        stream = self._fs.open(self._Path(f"{self.out}/_commits/{batch_id}"))
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(b): v for b, v in json.loads(text)["buckets"].items()}
+
+    def _latest_manifest(self, before: int | None = None) -> dict[int, int]:
+        versions = [v for v in self._committed() if before is None or v < before]
+        return self._manifest(versions[-1]) if versions else {}
+
+    def _commit(self, batch_id: int, manifest: dict[int, int]) -> None:
+        out = self._fs.create(self._Path(f"{self.out}/_commits/{batch_id}"), True)
+        try:
+            out.write(bytearray(json.dumps({"buckets": {str(b): v for b, v in manifest.items()}}).encode()))
+        finally:
+            out.close()
+
+    # -- master
+
+    def prepare_master(self, master_first: DataFrame) -> None:
+        """Write the master side once, bucketed like the candidates."""
+        if self._exists(f"{self.out}/master/_SUCCESS"):
+            return
+        cols = master_first.select("addref", "city", "zip", "statex", "country")
+        cols.withColumn("bucket", bucket_of("addref", self.buckets)).write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(f"{self.out}/master")
 
-    def _commit(self, batch_id: int) -> None:
-        self._fs.create(self._Path(f"{self.out}/_commits/{batch_id}"), True).close()
+    def _master_for(self, touched: list[int]) -> DataFrame:
+        m = self.spark.read.parquet(f"{self.out}/master")
+        return m.where(F.col("bucket").isin(touched)).drop("bucket")
 
     # -- batches
 
     def apply_batch(self, flat: DataFrame, batch_id: int) -> None:
         if batch_id in self._committed():
             return
-        batch_best = A.recode_extract(flat).select(*CANDIDATE_COLUMNS)
-        prev = self._latest_before(batch_id)
-        if prev is None:
-            merged = batch_best
-        else:
-            old = self.spark.read.parquet(f"{self.out}/candidates/v={prev}").select(*CANDIDATE_COLUMNS)
-            merged = keep_first(old.unionByName(batch_best), ["addref"], ["rec_no", "slot"])
-        cand_path = f"{self.out}/candidates/v={batch_id}"
-        merged.write.mode("overwrite").parquet(cand_path)
-        current = self.spark.read.parquet(cand_path)
-        updates = A.keyed_changes(A.merge_with_master(current, self.master_first))
-        updates.write.mode("overwrite").parquet(f"{self.out}/updates/v={batch_id}")
-        self._commit(batch_id)
+        batch_best = A.recode_extract(flat).select(*CANDIDATE_COLUMNS).withColumn(
+            "bucket", bucket_of("addref", self.buckets)
+        )
+        batch_best = batch_best.persist()
+        try:
+            touched = sorted(r.bucket for r in batch_best.select("bucket").distinct().collect())
+            if not touched:
+                self._commit(batch_id, self._latest_manifest(batch_id))
+                return
+            manifest = self._latest_manifest(batch_id)
+            old_paths = [
+                f"{self.out}/candidates/v={manifest[b]}/bucket={b}" for b in touched if b in manifest
+            ]
+            merged = batch_best.drop("bucket")
+            if old_paths:
+                old = self.spark.read.parquet(*old_paths).select(*CANDIDATE_COLUMNS)
+                merged = keep_first(old.unionByName(merged), ["addref"], ["rec_no", "slot"])
+            cand_path = f"{self.out}/candidates/v={batch_id}"
+            merged.withColumn("bucket", bucket_of("addref", self.buckets)).write.mode("overwrite").partitionBy(
+                "bucket"
+            ).parquet(cand_path)
+            current = self.spark.read.parquet(cand_path).drop("bucket")
+            updates = A.keyed_changes(A.merge_with_master(current, self._master_for(touched)))
+            updates.withColumn("bucket", bucket_of("addref", self.buckets)).write.mode("overwrite").partitionBy(
+                "bucket"
+            ).parquet(f"{self.out}/updates/v={batch_id}")
+            self._commit(batch_id, {**manifest, **{b: batch_id for b in touched}})
+        finally:
+            batch_best.unpersist()
 
     def current_updates(self) -> DataFrame:
-        versions = self._committed()
-        if not versions:
-            raise RuntimeError("no committed batch yet")
-        return self.spark.read.parquet(f"{self.out}/updates/v={versions[-1]}")
+        manifest = self._latest_manifest()
+        paths = [f"{self.out}/updates/v={v}/bucket={b}" for b, v in sorted(manifest.items())]
+        paths = [p for p in paths if self._exists(p)]
+        if not paths:
+            return self.spark.createDataFrame([], UPDATE_SCHEMA)
+        return self.spark.read.schema(UPDATE_SCHEMA).parquet(*paths).select(*UPDATE_SCHEMA.fieldNames())
