@@ -199,3 +199,9 @@ UPDATE_FILE_ROUNDTRIP = _with(SLOT_ROWS, FLAT_ROWS, MASTER_ROWS, KEYED_ROWS) + "
   trim(substring(town, 1, 25), ' ') AS town, trim(substring(state_code, 1, 3), ' ') AS state_code,
   trim(substring(postcode, 1, 5), ' ') AS postcode, trim(substring(country, 1, 10), ' ') AS country
 FROM keyed"""
+
+MASTER_STATE_MISMATCH = _with(MASTER_ROWS) + f"""SELECT line_no, addref, stateid, statex,
+  {_STATE_CASE.format(c='stateid', other='NULL')} AS expected_statex
+FROM mp
+WHERE {_STATE_CASE.format(c='stateid', other='NULL')} IS NOT NULL
+  AND statex <> {_STATE_CASE.format(c='stateid', other='NULL')}"""

@@ -142,3 +142,15 @@ FROM (SELECT *, count(*) AS n FROM resign_notfound GROUP BY ALL) GROUP BY snap_d
 UNION ALL
 SELECT 'resign_matched', snap_date, sum(n), count(*)
 FROM (SELECT *, count(*) AS n FROM resign_matched GROUP BY ALL) GROUP BY snap_date"""
+
+EXCEPTIONS_BY_BRANCH = _with(SNAPSHOT) + """, counts AS (
+  SELECT orgid, count(*) AS staff_rows, count(DISTINCT staffid) AS distinct_staff
+  FROM resign_notfound WHERE snap_date = (SELECT snap FROM params) GROUP BY orgid
+)
+SELECT c.orgid, b.brnbr, b.brabbrv, b.brname,
+  CASE lpad(CAST(b.brstcode AS VARCHAR), 2, '0') WHEN '01' THEN 'JOH' WHEN '02' THEN 'KED' WHEN '03' THEN 'KEL'
+    WHEN '04' THEN 'MEL' WHEN '05' THEN 'NEG' WHEN '06' THEN 'PAH' WHEN '07' THEN 'PUL' WHEN '08' THEN 'PRK'
+    WHEN '09' THEN 'PER' WHEN '10' THEN 'SAB' WHEN '11' THEN 'SAR' WHEN '12' THEN 'SEL' WHEN '13' THEN 'TER'
+    WHEN '14' THEN 'KUL' WHEN '15' THEN 'LAB' WHEN '16' THEN 'PUT' END AS state_code,
+  c.staff_rows, c.distinct_staff
+FROM counts c LEFT JOIN branches b ON c.orgid = lpad(CAST(b.brnbr AS VARCHAR), 7, '0')"""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from ledgerloom.functions.codes import STATE_CODES, map_code
 from ledgerloom.functions.dates import format_date
 from ledgerloom.functions.text import blank_if_null, pad_right, spaces
 from ledgerloom.operators.reshape import align_schema, union_feeds
@@ -434,3 +435,35 @@ def run_feed_snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
     return feed_counts(read_table(spark, root, "resign_notfound"), "resign_notfound").unionByName(
         feed_counts(read_table(spark, root, "resign_matched"), "resign_matched")
     )
+
+
+# ---------------------------------------------------------------- per branch
+
+
+def by_branch(not_found: DataFrame, branches: DataFrame) -> DataFrame:
+    """Staff not found as customers, counted per branch of the directory.
+
+    ``orgid`` is the branch number as 7-digit text.  The directory has one row
+    per branch, so after a measured size check it is broadcast and the feed is
+    never shuffled for the join.  Unknown or missing branch numbers keep their
+    own rows with NULL branch fields."""
+    directory = branches.select(
+        F.format_string("%07d", F.col("brnbr")).alias("orgid"),
+        F.col("brnbr").cast("bigint").alias("brnbr"),
+        "brabbrv",
+        "brname",
+        map_code(F.format_string("%02d", F.col("brstcode")), STATE_CODES).alias("state_code"),
+    )
+    counts = not_found.groupBy("orgid").agg(
+        F.count(F.lit(1)).alias("staff_rows"), F.count_distinct("staffid").alias("distinct_staff")
+    )
+    return counts.join(broadcast_if_small(directory), "orgid", "left").select(
+        "orgid", "brnbr", "brabbrv", "brname", "state_code",
+        F.col("staff_rows").cast("bigint"), F.col("distinct_staff").cast("bigint"),
+    )
+
+
+def run_exceptions_by_branch(spark: SparkSession, root: str, snap: dt.date | None = None) -> DataFrame:
+    snap = _snap(spark, root, snap)
+    not_found = read_snapshot(spark, root, "resign_notfound", snap)
+    return by_branch(not_found, read_table(spark, root, "branches"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.codes import STATE_CODES, map_code
 from ledgerloom.functions.layout import Field, Layout
 from ledgerloom.operators.dedupe import keep_first
 from ledgerloom.session import run_dir
@@ -77,6 +78,22 @@ def quality_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def state_mismatches(parsed: DataFrame) -> DataFrame:
+    """Lines whose 3-letter state code disagrees with their state id.
+
+    The keyed comparison matches on the code, so such a line makes every
+    extract address of its reference look changed.  Ids outside the code table
+    (excluded or unknown) are not judged."""
+    expected = map_code("stateid", STATE_CODES)
+    return parsed.where(expected.isNotNull() & (F.col("statex") != expected)).select(
+        "line_no", "addref", "stateid", "statex", expected.alias("expected_statex")
+    )
+
+
+def run_master_state_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return state_mismatches(parse_master(read_master(spark, root)))
+
+
 def run_parse_address_master(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "parsed_master")
     write_table(parse_master(read_master(spark, root)), out)

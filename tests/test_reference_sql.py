@@ -46,6 +46,8 @@ CASES = [
     (phones.run_phone_date_quarantine, phone_sql.PHONE_DATE_QUARANTINE),
     (phones.run_duplicate_phone_records, phone_sql.DUPLICATE_PHONE_RECORDS),
     (branches.run_branch_listing, branch_sql.BRANCH_LISTING),
+    (exceptions.run_exceptions_by_branch, exception_sql.EXCEPTIONS_BY_BRANCH),
+    (master.run_master_state_mismatch, address_sql.MASTER_STATE_MISMATCH),
 ]
 
 
