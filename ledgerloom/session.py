@@ -15,7 +15,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Checkpoints, intermediate tables and job outputs without an explicit path
     go there, so every executor can read them and a lost executor loses
-    nothing.  The folder is read from the session; it is never invented here."""
+    nothing.  The folder is read from the session.  Only a local session (one
+    machine, as in tests) without the setting gets a fresh folder of its own;
+    on a cluster a missing setting is an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -26,25 +28,18 @@ def shared_dir(spark: SparkSession) -> str:
             configured = spark.conf.get(_SHARED_KEY)
         except Exception:
             configured = None
-    if not configured:
-        raise RuntimeError(
-            f"{_SHARED_KEY} is not set: name a folder every executor can reach"
-        )
-    sc.setCheckpointDir(configured)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    else:
+        raise RuntimeError(f"{_SHARED_KEY} is not set: name a folder every executor can reach")
     return sc.getCheckpointDir()
 
 
 def ensure_local_shared_dir(spark: SparkSession) -> str:
-    """For local runs only: use ``spark.checkpoint.dir`` if set, otherwise give
-    the session a fresh folder under the system temp directory."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
-        return spark.sparkContext.getCheckpointDir()
+    """Make sure the session has a shared folder (see :func:`shared_dir`)."""
+    return shared_dir(spark)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
