@@ -205,3 +205,9 @@ MASTER_STATE_MISMATCH = _with(MASTER_ROWS) + f"""SELECT line_no, addref, stateid
 FROM mp
 WHERE {_STATE_CASE.format(c='stateid', other='NULL')} IS NOT NULL
   AND statex <> {_STATE_CASE.format(c='stateid', other='NULL')}"""
+
+UPDATE_STATE_SUMMARY = _with(SLOT_ROWS, FLAT_ROWS, MASTER_ROWS, KEYED_ROWS) + """SELECT state_code,
+  count(*) FILTER (WHERE NOT in_master) AS new_addresses,
+  count(*) FILTER (WHERE in_master) AS changed_addresses,
+  count(*) AS updates
+FROM keyed GROUP BY state_code"""

@@ -14,7 +14,7 @@ Two comparison policies are provided:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -27,8 +27,8 @@ from ledgerloom.operators.reshape import unpivot_slots
 from ledgerloom.plans import master as M
 from ledgerloom.session import run_dir
 from ledgerloom.sources.tables import read_table, write_table
-from ledgerloom.sources.text_files import line_numbers, read_lines, write_lines
 from ledgerloom.operators.sequence import number_rows
+from ledgerloom.sources.text_files import line_numbers, read_lines, write_lines
 
 SLOTS = 5
 SLOT_FIELDS = ["custno", "town", "postcode", "state_id", "addref"]
@@ -313,14 +313,21 @@ def policy_diff(keyed: DataFrame, relational: DataFrame) -> DataFrame:
 def first_updates(updates: DataFrame, n: int = 50) -> DataFrame:
     """The first ``n`` updates by reference, with their rank (a top-n, not a sort)."""
     top = updates.orderBy("addref").limit(n)
-    from pyspark.sql import Window
-
     # Window over at most n rows.
     return top.select(
         F.row_number().over(Window.orderBy("addref")).alias("rank"), *UPDATE_COLUMNS, "in_master"
     )
 
 
+def state_summary(updates: DataFrame) -> DataFrame:
+    """Keyed updates per state code: new addresses and changed ones."""
+    return updates.groupBy("state_code").agg(
+        F.count(F.when(~F.col("in_master"), 1)).alias("new_addresses"),
+        F.count(F.when(F.col("in_master"), 1)).alias("changed_addresses"),
+        F.count(F.lit(1)).alias("updates"),
+    )
+
+
 def approx_distinct_refs(flat: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-blank references; 0.5% standard
     error keeps the estimate within 2% with a wide margin."""
@@ -435,6 +442,10 @@ def run_update_preview(spark: SparkSession, root: str, n: int = 50) -> DataFrame
     return first_updates(updates_keyed(_flat(spark, root), _parsed_master(spark, root)), n)
 
 
+def run_address_update_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    return state_summary(updates_keyed(_flat(spark, root), _parsed_master(spark, root)))
+
+
 def run_approx_distinct_addrefs(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_refs(_flat(spark, root))
 

@@ -154,3 +154,10 @@ SELECT c.orgid, b.brnbr, b.brabbrv, b.brname,
     WHEN '14' THEN 'KUL' WHEN '15' THEN 'LAB' WHEN '16' THEN 'PUT' END AS state_code,
   c.staff_rows, c.distinct_staff
 FROM counts c LEFT JOIN branches b ON c.orgid = lpad(CAST(b.brnbr AS VARCHAR), 7, '0')"""
+
+RECURRING_EXCEPTION_STAFF = """SELECT 'resign_notfound' AS feed, staffid, count(DISTINCT snap_date) AS snapshots,
+  min(snap_date) AS first_snap, max(snap_date) AS last_snap, count(*) AS "rows"
+FROM resign_notfound WHERE staffid IS NOT NULL GROUP BY staffid
+UNION ALL
+SELECT 'resign_matched', staffid, count(DISTINCT snap_date), min(snap_date), max(snap_date), count(*)
+FROM resign_matched WHERE staffid IS NOT NULL GROUP BY staffid"""

@@ -467,3 +467,36 @@ def run_exceptions_by_branch(spark: SparkSession, root: str, snap: dt.date | Non
     snap = _snap(spark, root, snap)
     not_found = read_snapshot(spark, root, "resign_notfound", snap)
     return by_branch(not_found, read_table(spark, root, "branches"))
+
+
+# ---------------------------------------------------------------- across snapshots
+
+
+def recurring_staff(not_found: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per feed and staff member, the snapshots in which they appear: how many,
+    the first and the last.  Staff still listed month after month are the
+    exceptions nobody has resolved.  Rows without a staff id cannot be tracked
+    and are left out."""
+
+    def per_staff(df: DataFrame, feed: str) -> DataFrame:
+        return (
+            df.where(F.col("staffid").isNotNull())
+            .groupBy("staffid")
+            .agg(
+                F.count_distinct("snap_date").alias("snapshots"),
+                F.min("snap_date").alias("first_snap"),
+                F.max("snap_date").alias("last_snap"),
+                F.count(F.lit(1)).alias("rows"),
+            )
+            .select(F.lit(feed).alias("feed"), "staffid", F.col("snapshots").cast("bigint"),
+                    "first_snap", "last_snap", F.col("rows").cast("bigint"))
+        )
+
+    return per_staff(not_found, "resign_notfound").unionByName(per_staff(matched, "resign_matched"))
+
+
+def run_recurring_exception_staff(spark: SparkSession, root: str) -> DataFrame:
+    return recurring_staff(
+        read_table(spark, root, "resign_notfound", columns=["snap_date", "staffid"]),
+        read_table(spark, root, "resign_matched", columns=["snap_date", "staffid"]),
+    )

@@ -52,7 +52,7 @@ def _drain(q: StreamingQuery) -> None:
 def flatten_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> StreamingQuery:
     """Append the flattened rows of every arriving extract file to ``out/table``."""
     wide = _stream(spark, source, A.EXTRACT_SCHEMA, files_per_trigger)
-    return _append(A.flatten_slots(wide), out, f"flatten_{abs(hash(out)) % 10**8}")
+    return _append(A.flatten_slots(wide), out, f"flatten -> {out}")
 
 
 def run_flatten_addresses_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def anniversary_stream(
     rows of a later file: the filter depends on nothing but the row itself."""
     schema = P.PHONE_SCHEMA
     phones = _stream(spark, source, schema, files_per_trigger)
-    return _append(P.anniversary_rows(phones, batch), out, f"anniversary_{abs(hash(out)) % 10**8}")
+    return _append(P.anniversary_rows(phones, batch), out, f"anniversary -> {out}")
 
 
 def run_anniversary_reset_stream(
@@ -110,7 +110,7 @@ def exceptions_stream(
         .unionByName(X.tag_rows(tg))
         .dropDuplicates()
     )
-    return _append(rows, out, f"exceptions_{abs(hash(out)) % 10**8}")
+    return _append(rows, out, f"exceptions -> {out}")
 
 
 def run_consolidate_exceptions_stream(
@@ -151,7 +151,7 @@ def address_updates_stream(
     wide = _stream(spark, source, A.EXTRACT_SCHEMA, files_per_trigger)
     candidates = A.flatten_slots(wide)
     return (
-        candidates.writeStream.queryName(f"updates_{abs(hash(out)) % 10**8}")
+        candidates.writeStream.queryName(f"updates -> {out}")
         .option("checkpointLocation", f"{out}/_checkpoint")
         .foreachBatch(upsert.apply_batch)
         .trigger(availableNow=True)

@@ -48,6 +48,8 @@ CASES = [
     (branches.run_branch_listing, branch_sql.BRANCH_LISTING),
     (exceptions.run_exceptions_by_branch, exception_sql.EXCEPTIONS_BY_BRANCH),
     (master.run_master_state_mismatch, address_sql.MASTER_STATE_MISMATCH),
+    (exceptions.run_recurring_exception_staff, exception_sql.RECURRING_EXCEPTION_STAFF),
+    (addresses.run_address_update_state_summary, address_sql.UPDATE_STATE_SUMMARY),
 ]
 
 
