@@ -78,6 +78,12 @@ class KeyedUpsert:
         finally:
             out.close()
 
+    def _write_bucketed(self, df: DataFrame, path: str) -> None:
+        """Write one folder per bucket.  Rows are shuffled by bucket first, so a
+        bucket gets one file per write instead of one per task."""
+        b = df.withColumn("bucket", bucket_of("addref", self.buckets))
+        b.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
     # -- master
 
     def prepare_master(self, master_first: DataFrame) -> None:
@@ -85,9 +91,7 @@ class KeyedUpsert:
         if self._exists(f"{self.out}/master/_SUCCESS"):
             return
         cols = master_first.select("addref", "city", "zip", "statex", "country")
-        cols.withColumn("bucket", bucket_of("addref", self.buckets)).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(f"{self.out}/master")
+        self._write_bucketed(cols, f"{self.out}/master")
 
     def _master_for(self, touched: list[int]) -> DataFrame:
         m = self.spark.read.parquet(f"{self.out}/master")
@@ -116,14 +120,10 @@ class KeyedUpsert:
                 old = self.spark.read.parquet(*old_paths).select(*CANDIDATE_COLUMNS)
                 merged = keep_first(old.unionByName(merged), ["addref"], ["rec_no", "slot"])
             cand_path = f"{self.out}/candidates/v={batch_id}"
-            merged.withColumn("bucket", bucket_of("addref", self.buckets)).write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(cand_path)
+            self._write_bucketed(merged, cand_path)
             current = self.spark.read.parquet(cand_path).drop("bucket")
             updates = A.keyed_changes(A.merge_with_master(current, self._master_for(touched)))
-            updates.withColumn("bucket", bucket_of("addref", self.buckets)).write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(f"{self.out}/updates/v={batch_id}")
+            self._write_bucketed(updates, f"{self.out}/updates/v={batch_id}")
             self._commit(batch_id, {**manifest, **{b: batch_id for b in touched}})
         finally:
             batch_best.unpersist()
