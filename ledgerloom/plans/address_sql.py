@@ -1,4 +1,4 @@
-"""Reference SQL for the address jobs, written independently of the Spark code.
+"""Specification SQL for the address jobs, written independently of the Spark code.
 
 Each constant states in plain SQL (DuckDB dialect, tables as views named
 after them) what one address query returns.  The test suite runs both and

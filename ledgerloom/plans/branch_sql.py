@@ -1,4 +1,4 @@
-"""Reference SQL for the branch listing (DuckDB dialect)."""
+"""Specification SQL for the branch listing (DuckDB dialect)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the exception-report queries (DuckDB dialect).
+"""Specification SQL for the exception-report queries (DuckDB dialect).
 
 The snapshot is the latest one found in either partitioned feed, as in the
 jobs' default.  Page arithmetic follows the report's line budget: a header

@@ -83,7 +83,7 @@ def state_mismatches(parsed: DataFrame) -> DataFrame:
 
     The keyed comparison matches on the code, so such a line makes every
     extract address of its reference look changed.  Ids outside the code table
-    (excluded or unknown) are not judged."""
+    (excluded or unknown) are not checked."""
     expected = map_code("stateid", STATE_CODES)
     return parsed.where(expected.isNotNull() & (F.col("statex") != expected)).select(
         "line_no", "addref", "stateid", "statex", expected.alias("expected_statex")

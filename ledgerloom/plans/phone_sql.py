@@ -1,4 +1,4 @@
-"""Reference SQL for the phone-record queries (DuckDB dialect).
+"""Specification SQL for the phone-record queries (DuckDB dialect).
 
 The batch date is the latest valid last-update date in the unload, as in the
 jobs' default; the backfill covers the 31 days ending there.

@@ -5,6 +5,7 @@ import pytest
 from ledgerloom.plans import addresses as A
 from ledgerloom.plans import master as M
 
+# Made-up customer, address and reference numbers for the test.
 BASE = dict(custno="00000000001", town="IPOH", postcode="30000", state_id="08", addref=42)
 MASTER = dict(custno="00000000042", addref="00000000042", city="IPOH", statex="PRK", stateid="08",
               zip="30000", country="MALAYSIA")

@@ -29,6 +29,7 @@ def test_packed_decimals(spark):
 
 
 def test_ebcdic_text_matches_python_codec(spark):
+    # Made-up town text for the test.
     text = "IPOH Kampung Bärû 12-34 .,/@#$%&*()"
     raw = text.encode("cp037")
     got = one(spark, decode_text("b"), [(bytearray(raw),)], "b binary")

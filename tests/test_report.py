@@ -48,6 +48,7 @@ def model(groups):
 
 
 def numbered(spark, groups):
+    """Made-up numbered exception rows: ``records`` rows per (remark, records) group."""
     data, seq = [], 1
     for remark, n in groups:
         for i in range(n):
@@ -104,6 +105,7 @@ def test_empty_report_is_header_and_banner(spark):
 
 
 def test_name_comparison_rules(spark):
+    # Made-up staff ids and names for the test.
     rows = [("A", "Ali", "ALI"), ("B", "Ali", "Ali "), ("C", "Ali", None), ("D", None, "Ali"), ("E", "Ali", "Ali")]
     matched = spark.createDataFrame(rows, "staffid string, hrname string, custname string")
     got = sorted(r.staffid for r in X.name_discrepancies(matched).collect())
@@ -121,6 +123,7 @@ def test_duplicates_differing_in_one_column_both_count(spark):
 
 
 def test_branch_lines_are_null_safe(spark):
+    # A made-up branch directory for the test.
     b = spark.createDataFrame(
         [(5, None, "MAIN", "1 ROAD", None, None, None, 0), (6, "ABCD", "X", "Y", "Z", "W", "123", None)],
         "brnbr bigint, brabbrv string, brname string, addr1 string, addr2 string, addr3 string, "

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns exactly the SQL's rows,
+"""Every query with a specification SQL statement returns exactly the SQL's rows,
 on the regular small tables and on the copy with nulls and repeated keys."""
 
 import os
