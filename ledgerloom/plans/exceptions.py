@@ -299,9 +299,11 @@ def header_lines(pages: DataFrame, report_date: dt.date, spec: ReportSpec = Repo
 def report_lines(numbered: DataFrame, report_date: dt.date, spec: ReportSpec = ReportSpec()) -> DataFrame:
     """The whole report: headers for every page plus the body."""
     groups = group_pages(group_counts(numbered))
-    used = groups.select(F.explode(F.sequence(F.col("offset") + 1, F.col("total_page"))).alias("page"))
-    empty = numbered.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0).select(F.lit(1).cast("bigint").alias("page"))
-    pages = used.unionByName(empty)
+    # Pages run from 1 to the last total's page with no gaps (1 for an empty
+    # report).  Only that number reaches the driver; the page rows are
+    # generated by a distributed range, never from one group's row.
+    last_page = groups.agg(F.max("total_page")).first()[0] or 1
+    pages = numbered.sparkSession.range(1, last_page + 1).select(F.col("id").alias("page"))
     return header_lines(pages, report_date, spec).unionByName(body_lines(numbered))
 
 
