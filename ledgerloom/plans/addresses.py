@@ -210,24 +210,25 @@ def relational_extract(wide: DataFrame) -> DataFrame:
 def updates_relational(wide: DataFrame, parsed_master: DataFrame) -> DataFrame:
     """Distinct extract addresses that differ from some master version.
 
-    Both sides are reduced to distinct values before the join, so a reference
-    repeated on many records joins once per distinct version."""
+    Both sides are reduced to distinct values first (the master to the fields
+    compared), so a reference repeated on many records is compared once per
+    distinct version.  A left-semi join then keeps each extract address once
+    when any version of its reference differs, so no second de-duplication
+    is needed after the join."""
     ex = relational_extract(wide)
-    versions = M.distinct_versions(parsed_master).select("addref", "city", "zip", "statex", "country")
-    pairs = ex.join(versions, "addref")
+    versions = parsed_master.select(
+        F.col("addref").alias("m_addref"), "city", "zip", "statex", F.col("country").alias("m_country")
+    ).distinct()
     differs = some_differs(
         [
-            (F.col("town"), F.col("city")),
-            (F.col("postcode"), F.col("zip")),
-            (F.col("state_code"), F.col("statex")),
-            (F.lit(HOME_COUNTRY), F.col("country")),
+            (ex["town"], versions["city"]),
+            (ex["postcode"], versions["zip"]),
+            (ex["state_code"], versions["statex"]),
+            (F.lit(HOME_COUNTRY), versions["m_country"]),
         ]
     )
-    return (
-        pairs.where(differs)
-        .select("custno", "addref", "town", "state_code", "postcode", F.lit(HOME_COUNTRY).alias("country"))
-        .distinct()
-    )
+    kept = ex.join(versions, (ex["addref"] == versions["m_addref"]) & differs, "left_semi")
+    return kept.select("custno", "addref", "town", "state_code", "postcode", F.lit(HOME_COUNTRY).alias("country"))
 
 
 def update_lines_padded(updates: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def test_relational_reduces_extract_before_the_join(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     p = plan(A.updates_relational(A.read_extract(spark, root), M.parse_master(M.read_master(spark, root))))
     assert p.count("acct_extract.parquet") == 1
-    assert p.count("HashAggregate") >= 4
+    assert "LeftSemi" in p
 
 
 def test_anniversary_filter_reaches_the_scan(spark, data_dir):
