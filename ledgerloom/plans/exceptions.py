@@ -273,7 +273,7 @@ def body_lines(numbered: DataFrame) -> DataFrame:
 
 def header_lines(pages: DataFrame, report_date: dt.date, spec: ReportSpec = ReportSpec()) -> DataFrame:
     """The six header lines of every page in ``pages`` (a ``page`` column)."""
-    date_text = format_date(F.lit(report_date))
+    date_text = blank_if_null(format_date(F.lit(report_date).cast("date")))
     captions = "".join(name.ljust(w) for name, w in zip(
         ["STAFFID", "ALIAS", "HR NAME / CIS NAME", "REMARKS", "CUSTNO", "ACCTCODE", "ACCTNOC"],
         [w for _, w in DETAIL_WIDTHS],

@@ -16,7 +16,9 @@ from ledgerloom.plans import phones as P
 from ledgerloom.session import run_dir
 from ledgerloom.streaming.upsert import KeyedUpsert
 
-DEFAULT_FILES_PER_TRIGGER = 1
+# Files per micro-batch: bounds the work of one batch while keeping the
+# number of batches (each with fixed overhead) reasonable.
+DEFAULT_FILES_PER_TRIGGER = 64
 
 
 def table_source(root: str, name: str) -> str:
