@@ -26,6 +26,7 @@ from ledgerloom.operators.reconcile import all_equal, match_merge, some_differs
 from ledgerloom.operators.reshape import unpivot_slots
 from ledgerloom.plans import master as M
 from ledgerloom.session import run_dir
+from ledgerloom.sources.staging import staged_output
 from ledgerloom.sources.tables import read_table, write_table
 from ledgerloom.operators.sequence import number_rows
 from ledgerloom.sources.text_files import line_numbers, read_lines, write_lines
@@ -360,19 +361,21 @@ def _parsed_master(spark: SparkSession, root: str) -> DataFrame:
 def run_flatten_addresses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flatten the extract; write it as Parquet and as the 200-character file."""
     out = out or run_dir(spark, "flatten_addresses")
-    write_table(_flat(spark, root), f"{out}/table")
-    flat = spark.read.parquet(f"{out}/table")
-    write_lines(flat_lines(flat), f"{out}/lines", ["rec_no", "slot"])
-    return flat
+    with staged_output(spark, out) as staging:
+        write_table(_flat(spark, root), f"{staging}/table")
+        flat = spark.read.parquet(f"{staging}/table")
+        write_lines(flat_lines(flat), f"{staging}/lines", ["rec_no", "slot"])
+    return spark.read.parquet(f"{out}/table")
 
 
 def run_flatten_addresses_rewrite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flatten keeping values as stored; write Parquet and the padded text file."""
     out = out or run_dir(spark, "flatten_addresses_rewrite")
-    write_table(flatten_slots_as_stored(read_extract(spark, root)), f"{out}/table")
-    stored = spark.read.parquet(f"{out}/table")
-    write_lines(flat_lines_padded(stored), f"{out}/lines", ["rec_no", "slot"])
-    return stored
+    with staged_output(spark, out) as staging:
+        write_table(flatten_slots_as_stored(read_extract(spark, root)), f"{staging}/table")
+        stored = spark.read.parquet(f"{staging}/table")
+        write_lines(flat_lines_padded(stored), f"{staging}/lines", ["rec_no", "slot"])
+    return spark.read.parquet(f"{out}/table")
 
 
 def run_flat_lines_original(spark: SparkSession, root: str) -> DataFrame:
@@ -396,19 +399,21 @@ def run_match_merge_addresses(spark: SparkSession, root: str) -> DataFrame:
 def run_address_updates_keyed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keyed updates; writes the 200-character update file in reference order."""
     out = out or run_dir(spark, "address_updates_keyed")
-    write_table(updates_keyed(_flat(spark, root), _parsed_master(spark, root)), f"{out}/table")
-    updates = spark.read.parquet(f"{out}/table")
-    write_lines(update_lines(updates), f"{out}/lines", ["addref"])
-    return updates
+    with staged_output(spark, out) as staging:
+        write_table(updates_keyed(_flat(spark, root), _parsed_master(spark, root)), f"{staging}/table")
+        updates = spark.read.parquet(f"{staging}/table")
+        write_lines(update_lines(updates), f"{staging}/lines", ["addref"])
+    return spark.read.parquet(f"{out}/table")
 
 
 def run_address_updates_relational(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Relational updates; writes Parquet and the padded text file."""
     out = out or run_dir(spark, "address_updates_relational")
-    write_table(updates_relational(read_extract(spark, root), _parsed_master(spark, root)), f"{out}/table")
-    updates = spark.read.parquet(f"{out}/table")
-    write_lines(update_lines_padded(updates), f"{out}/lines", UPDATE_COLUMNS)
-    return updates
+    with staged_output(spark, out) as staging:
+        write_table(updates_relational(read_extract(spark, root), _parsed_master(spark, root)), f"{staging}/table")
+        updates = spark.read.parquet(f"{staging}/table")
+        write_lines(update_lines_padded(updates), f"{staging}/lines", UPDATE_COLUMNS)
+    return spark.read.parquet(f"{out}/table")
 
 
 def run_update_lines_keyed(spark: SparkSession, root: str) -> DataFrame:

@@ -30,3 +30,21 @@ def test_written_lines_read_back_in_order(spark, scratch):
     write_lines(df.repartition(6), f"{scratch}/lines", ["id"])
     back = line_numbers(read_lines(spark, f"{scratch}/lines")).collect()
     assert sorted((r.line_index, r.line) for r in back) == [(i, f"line {i:05d}") for i in range(5000)]
+
+
+def test_staged_output_leaves_nothing_after_a_failure(spark, scratch):
+    import os
+
+    from ledgerloom.sources.staging import staged_output
+
+    out = f"{scratch}/job"
+    try:
+        with staged_output(spark, out) as staging:
+            spark.range(10).write.parquet(f"{staging}/table")
+            raise ValueError("second write failed")
+    except ValueError:
+        pass
+    assert os.listdir(scratch) == []
+    with staged_output(spark, out) as staging:
+        spark.range(10).write.parquet(f"{staging}/table")
+    assert os.listdir(scratch) == ["job"] and spark.read.parquet(f"{out}/table").count() == 10
