@@ -48,3 +48,19 @@ def test_staged_output_leaves_nothing_after_a_failure(spark, scratch):
     with staged_output(spark, out) as staging:
         spark.range(10).write.parquet(f"{staging}/table")
     assert os.listdir(scratch) == ["job"] and spark.read.parquet(f"{out}/table").count() == 10
+
+
+def test_line_numbers_across_splits_of_one_file(spark, scratch):
+    df = spark.range(0, 20000).select(F.col("id"), F.format_string("row %06d", F.col("id")).alias("line"))
+    write_lines(df, f"{scratch}/one", ["id"], single_file=True)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = read_lines(spark, f"{scratch}/one")
+        assert lines.rdd.getNumPartitions() > 5
+        back = line_numbers(lines).collect()
+        ordered = [r.line for r in lines.orderBy("file_order").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r.line_index, r.line) for r in back) == [(i, f"row {i:06d}") for i in range(20000)]
+    assert ordered == [f"row {i:06d}" for i in range(20000)]
