@@ -10,6 +10,7 @@ from ledgerloom.functions.layout import Field, Layout
 from ledgerloom.operators.dedupe import keep_first
 from ledgerloom.session import run_dir
 from ledgerloom.sources.tables import read_table, write_table
+from ledgerloom.sources.text_files import line_numbers, read_lines
 
 # Positions (1-based) and widths of the address file's fields.
 MASTER_LAYOUT = Layout(
@@ -36,6 +37,12 @@ def read_master(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "address_master", columns=["line_no", "line"])
 
 
+def master_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """The daily address file as it arrives (a text file or folder of them):
+    (line_no, line), numbered from 1 in file order without a global sort."""
+    return line_numbers(read_lines(spark, path), "line_no", start=1).select("line_no", "line")
+
+
 def parse_master(lines: DataFrame) -> DataFrame:
     """One row per line, empty lines included, with the fields by position."""
     return lines.select("line_no", *MASTER_LAYOUT.parse("line"))

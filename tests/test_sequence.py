@@ -64,3 +64,28 @@ def test_line_numbers_across_splits_of_one_file(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted((r.line_index, r.line) for r in back) == [(i, f"row {i:06d}") for i in range(20000)]
     assert ordered == [f"row {i:06d}" for i in range(20000)]
+
+
+def test_master_from_text_equals_master_table(spark, data_dir, scratch):
+    from ledgerloom.plans import master as M
+
+    table = M.read_master(spark, f"{data_dir}/odd")
+    write_lines(table, f"{scratch}/daily", ["line_no"])
+    from_text = M.master_lines_from_text(spark, f"{scratch}/daily")
+    # lines come back numbered by their position in the file
+    in_order = [r.line for r in sorted(table.collect(), key=lambda r: r.line_no)]
+    want = [(i + 1, line) for i, line in enumerate(in_order)]
+    assert sorted((r.line_no, r.line) for r in from_text.collect()) == want
+
+
+def test_positional_round_trip(spark, scratch):
+    from ledgerloom.functions.layout import Field, Layout
+    from ledgerloom.sources.text_files import read_positional, write_positional
+
+    layout = Layout((Field("a", 1, 4), Field("b", 7, 3)), length=12)
+    # made-up values for the test
+    df = spark.createDataFrame([(i, f"k{i}", f"{i % 7}") for i in range(300)], "n long, a string, b string")
+    write_positional(df, f"{scratch}/pos", layout, ["n"])
+    back = read_positional(spark, f"{scratch}/pos", layout, number_from=0, name="n")
+    assert sorted((r.n, r.a, r.b) for r in back.collect()) == [(i, f"k{i}", f"{i % 7}") for i in range(300)]
+    assert {len(r.line) for r in back.collect()} == {12}
