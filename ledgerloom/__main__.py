@@ -39,6 +39,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run one job and show its result."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("root", help="folder holding the input tables as <name>.parquet")

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 
 def as_col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def spaces(n: int) -> Column:
+    """A literal of ``n`` spaces."""
     return F.lit(" " * n)
 
 

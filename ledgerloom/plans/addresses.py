@@ -175,6 +175,7 @@ def keyed_changes(merged: DataFrame) -> DataFrame:
 
 
 def updates_keyed(flat: DataFrame, parsed_master: DataFrame) -> DataFrame:
+    """Keyed updates of flattened extract rows against the parsed master."""
     return keyed_changes(merge_with_master(recode_extract(flat), M.first_per_addref(parsed_master)))
 
 
@@ -186,6 +187,7 @@ def update_lines(updates: DataFrame) -> DataFrame:
 
 
 def read_update_lines(lines: DataFrame) -> DataFrame:
+    """Fields of 200-character update records, surrounding spaces removed."""
     return lines.select(*UPDATE_LAYOUT.parse("line", dot_blank=False))
 
 
@@ -233,6 +235,7 @@ def updates_relational(wide: DataFrame, parsed_master: DataFrame) -> DataFrame:
 
 
 def update_lines_padded(updates: DataFrame) -> DataFrame:
+    """Relational updates with their padded text line."""
     line = render_padded([(F.col(c), w) for c, w in UPDATE_PADDED_WIDTHS])
     return updates.select(*UPDATE_COLUMNS, line.alias("line"))
 
@@ -379,18 +382,22 @@ def run_flatten_addresses_rewrite(spark: SparkSession, root: str, out: str | Non
 
 
 def run_flat_lines_original(spark: SparkSession, root: str) -> DataFrame:
+    """Each flattened row as its 200-character positional record."""
     return flat_lines(_flat(spark, root))
 
 
 def run_flat_lines_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    """Each slot, values as stored, as a padded text line that never cuts a value."""
     return flat_lines_padded(flatten_slots_as_stored(read_extract(spark, root)))
 
 
 def run_recode_flat_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed extract side: state filter, state codes, first row per reference."""
     return recode_extract(_flat(spark, root))
 
 
 def run_match_merge_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Each first extract address beside the first master line of its reference."""
     return merge_with_master(
         recode_extract(_flat(spark, root)), M.first_per_addref(_parsed_master(spark, root))
     )
@@ -417,46 +424,56 @@ def run_address_updates_relational(spark: SparkSession, root: str, out: str | No
 
 
 def run_update_lines_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """Each keyed update as its 200-character update record."""
     return update_lines(updates_keyed(_flat(spark, root), _parsed_master(spark, root)))
 
 
 def run_update_lines_relational(spark: SparkSession, root: str) -> DataFrame:
+    """Each relational update as a padded text line."""
     return update_lines_padded(updates_relational(read_extract(spark, root), _parsed_master(spark, root)))
 
 
 def run_address_update_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of a keyed run, stage by stage, for reconciling the run."""
     flat = _flat(spark, root)
     lines = M.read_master(spark, root)
     return control_totals(flat, lines, updates_keyed(flat, M.parse_master(lines)))
 
 
 def run_extract_slot_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per address slot, occupied slots and the faults that matter before flattening."""
     return slot_profile(read_extract(spark, root))
 
 
 def run_conflicting_extract_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """References that the extract gives with more than one address."""
     return conflicting_addresses(_flat(spark, root))
 
 
 def run_address_policy_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per reference, whether the keyed policy updates it and how many relational rows it has."""
     parsed = _parsed_master(spark, root)
     wide = read_extract(spark, root)
     return policy_diff(updates_keyed(flatten_slots(wide), parsed), updates_relational(wide, parsed))
 
 
 def run_update_preview(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The first ``n`` keyed updates by reference, ranked: the run's result listing."""
     return first_updates(updates_keyed(_flat(spark, root), _parsed_master(spark, root)), n)
 
 
 def run_address_update_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed updates per state code, new and changed."""
     return state_summary(updates_keyed(_flat(spark, root), _parsed_master(spark, root)))
 
 
 def run_approx_distinct_addrefs(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct references in the flattened extract, for sizing a run."""
     return approx_distinct_refs(_flat(spark, root))
 
 
 def run_sample_update_audit(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A repeatable random sample of keyed updates for manual audit."""
     return sample_updates(updates_keyed(_flat(spark, root), _parsed_master(spark, root)), fraction, seed)
 
 
@@ -473,6 +490,7 @@ def run_flat_file_roundtrip(spark: SparkSession, root: str, out: str | None = No
 
 
 def run_update_file_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the update file and read it back by position, to prove it carries every update."""
     out = out or run_dir(spark, "update_file_roundtrip")
     lines = update_lines(updates_keyed(_flat(spark, root), _parsed_master(spark, root)))
     write_lines(lines, f"{out}/lines", ["addref"])

@@ -98,10 +98,12 @@ class ReportSpec:
 
 
 def sort_order() -> list[Column]:
+    """The report order, NULLs last in every key."""
     return [F.col(c).asc_nulls_last() for c in SORT_KEYS]
 
 
 def not_found_rows(not_found: DataFrame) -> DataFrame:
+    """Not-found feed rows in the exception schema."""
     return align_schema(not_found, EXCEPTION_SCHEMA)
 
 
@@ -113,6 +115,7 @@ def name_discrepancies(matched: DataFrame) -> DataFrame:
 
 
 def tag_rows(tags: DataFrame) -> DataFrame:
+    """Failed-tag rows in the exception schema, labelled."""
     return align_schema(
         tags.select("custno"), EXCEPTION_SCHEMA, {"remarks": F.lit(REMARK_TAG_NOT_REMOVED)}
     )
@@ -137,6 +140,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> dt.date | None:
 
 
 def read_feeds(spark: SparkSession, root: str, snap: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The two snapshot feeds filtered at the scan, and the tag feed."""
     not_found = read_snapshot(spark, root, "resign_notfound", snap)
     matched = read_snapshot(spark, root, "resign_matched", snap)
     tags = read_table(spark, root, "tag_errors", columns=["custno"])
@@ -147,6 +151,7 @@ def read_feeds(spark: SparkSession, root: str, snap: dt.date) -> tuple[DataFrame
 
 
 def record_height(remarks: Column) -> Column:
+    """Lines a record takes on the report: 2 for a name discrepancy, else 1."""
     return F.when(F.trim(remarks) == F.lit(REMARK_NAME_DISCREPANCY.strip()), F.lit(2)).otherwise(F.lit(1))
 
 
@@ -179,6 +184,7 @@ def group_pages(counts: DataFrame) -> DataFrame:
 
 
 def group_counts(numbered: DataFrame) -> DataFrame:
+    """Records and first seq per remark group."""
     return numbered.groupBy("remarks").agg(
         F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq")
     )
@@ -197,6 +203,7 @@ def place_records(numbered: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def pages_table(numbered: DataFrame) -> DataFrame:
+    """Rank, height and page of every numbered exception."""
     placed = place_records(numbered, group_pages(group_counts(numbered)))
     return placed.select(
         "seq", "remarks", F.col("rank").cast("bigint"), F.col("height").cast("int"), F.col("page").cast("bigint")
@@ -204,6 +211,7 @@ def pages_table(numbered: DataFrame) -> DataFrame:
 
 
 def totals_table(numbered: DataFrame) -> DataFrame:
+    """Records, pages and total page of every remark group."""
     g = group_pages(group_counts(numbered))
     return g.select(
         "remarks",
@@ -234,7 +242,9 @@ def body_lines(numbered: DataFrame) -> DataFrame:
             F.struct(pos.alias("pos"), F.lit("detail").alias("kind"), _detail_line().alias("line")),
             F.when(
                 F.col("height") == 2,
-                F.struct((pos + 1).alias("pos"), F.lit("continuation").alias("kind"), _continuation_line().alias("line")),
+                F.struct(
+                    (pos + 1).alias("pos"), F.lit("continuation").alias("kind"), _continuation_line().alias("line")
+                ),
             ),
         )
     )
@@ -386,25 +396,30 @@ def _snap(spark: SparkSession, root: str, snap: dt.date | None) -> dt.date:
 
 
 def run_name_discrepancies(spark: SparkSession, root: str, snap: dt.date | None = None) -> DataFrame:
+    """Matched staff whose HR name differs from their customer name, in one snapshot."""
     snap = _snap(spark, root, snap)
     rows = name_discrepancies(read_snapshot(spark, root, "resign_matched", snap))
     return rows.drop("orgid")
 
 
 def run_consolidate_exceptions(spark: SparkSession, root: str, snap: dt.date | None = None) -> DataFrame:
+    """The three feeds of one snapshot, labelled, de-duplicated and numbered in report order."""
     snap = _snap(spark, root, snap)
     return number_exceptions(consolidate(*read_feeds(spark, root, snap)))
 
 
 def run_exception_pages(spark: SparkSession, root: str, snap: dt.date | None = None) -> DataFrame:
+    """Each exception with its rank in its remark group and its report page."""
     return pages_table(run_consolidate_exceptions(spark, root, snap))
 
 
 def run_exception_group_totals(spark: SparkSession, root: str, snap: dt.date | None = None) -> DataFrame:
+    """Records per remark group and the page on which each group total prints."""
     return totals_table(run_consolidate_exceptions(spark, root, snap))
 
 
 def run_exception_report_body(spark: SparkSession, root: str, snap: dt.date | None = None) -> DataFrame:
+    """Every non-header report line at its page and line position."""
     return body_lines(run_consolidate_exceptions(spark, root, snap))
 
 
@@ -427,6 +442,7 @@ def run_exception_report(
 
 
 def run_exception_totals_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Group totals for every monthly snapshot in one job."""
     not_found = read_table(spark, root, "resign_notfound")
     matched = read_table(spark, root, "resign_matched")
     tags = read_table(spark, root, "tag_errors", columns=["custno"])
@@ -434,6 +450,7 @@ def run_exception_totals_all_snapshots(spark: SparkSession, root: str) -> DataFr
 
 
 def run_feed_snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct rows per snapshot of each partitioned feed."""
     return feed_counts(read_table(spark, root, "resign_notfound"), "resign_notfound").unionByName(
         feed_counts(read_table(spark, root, "resign_matched"), "resign_matched")
     )
@@ -466,6 +483,7 @@ def by_branch(not_found: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def run_exceptions_by_branch(spark: SparkSession, root: str, snap: dt.date | None = None) -> DataFrame:
+    """Staff not found as customers, counted per branch of the directory."""
     snap = _snap(spark, root, snap)
     not_found = read_snapshot(spark, root, "resign_notfound", snap)
     return by_branch(not_found, read_table(spark, root, "branches"))
@@ -498,6 +516,7 @@ def recurring_staff(not_found: DataFrame, matched: DataFrame) -> DataFrame:
 
 
 def run_recurring_exception_staff(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and staff id, how many snapshots list them, first and last."""
     return recurring_staff(
         read_table(spark, root, "resign_notfound", columns=["snap_date", "staffid"]),
         read_table(spark, root, "resign_matched", columns=["snap_date", "staffid"]),

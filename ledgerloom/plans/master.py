@@ -34,6 +34,7 @@ VERSION_COLUMNS = ["addref", "city", "statex", "stateid", "zip", "zip2", "countr
 
 
 def read_master(spark: SparkSession, root: str) -> DataFrame:
+    """The daily address file table: (line_no, line)."""
     return read_table(spark, root, "address_master", columns=["line_no", "line"])
 
 
@@ -98,22 +99,27 @@ def state_mismatches(parsed: DataFrame) -> DataFrame:
 
 
 def run_master_state_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Master lines whose state code disagrees with their state id."""
     return state_mismatches(parse_master(read_master(spark, root)))
 
 
 def run_parse_address_master(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse the daily address file into named fields and write them as Parquet."""
     out = out or run_dir(spark, "parsed_master")
     write_table(parse_master(read_master(spark, root)), out)
     return spark.read.parquet(out)
 
 
 def run_master_first_per_addref(spark: SparkSession, root: str) -> DataFrame:
+    """The first master line of every reference."""
     return first_per_addref(parse_master(read_master(spark, root)))
 
 
 def run_distinct_master_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct version of every master address."""
     return distinct_versions(parse_master(read_master(spark, root)))
 
 
 def run_master_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Empty, short and duplicated lines and blank fields of the address file."""
     return quality_profile(read_master(spark, root))

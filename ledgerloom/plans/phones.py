@@ -36,6 +36,7 @@ MAX_BACKFILL_DAYS = 100_000
 
 
 def read_phones(spark: SparkSession, root: str) -> DataFrame:
+    """The phone unload with its 21 columns."""
     return read_table(spark, root, "phone_records", columns=PHONE_COLUMNS)
 
 
@@ -108,6 +109,7 @@ def duplicates(phones: DataFrame) -> DataFrame:
 
 
 def run_anniversary_reset(spark: SparkSession, root: str, batch: dt.date | None = None) -> DataFrame:
+    """Phone records last updated on the batch day in an earlier year, counter reset, by customer."""
     batch = batch or latest_update(spark, root)
     return customer_order(anniversary_rows(read_phones(spark, root), batch))
 
@@ -128,10 +130,12 @@ def run_anniversary_backfill(
 
 
 def run_phone_date_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Phone records whose update date parts form no date, written to a side table."""
     out = out or run_dir(spark, "phone_date_quarantine")
     write_table(quarantine(read_phones(spark, root)), out)
     return spark.read.parquet(out)
 
 
 def run_duplicate_phone_records(spark: SparkSession, root: str) -> DataFrame:
+    """Phone records the unload repeats, with their number of copies."""
     return duplicates(read_phones(spark, root))

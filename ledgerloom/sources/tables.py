@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
+    """Where the table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -27,6 +28,7 @@ def read_table(
     schema: StructType | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
+    """A Parquet table, optionally with a declared schema and a column list."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -47,6 +49,7 @@ def read_snapshot(
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as Parquet at ``path``."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

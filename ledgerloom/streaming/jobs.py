@@ -51,13 +51,16 @@ def _drain(q: StreamingQuery) -> None:
 # ---------------------------------------------------------------- flatten
 
 
-def flatten_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> StreamingQuery:
+def flatten_stream(
+    spark: SparkSession, source: str, out: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> StreamingQuery:
     """Append the flattened rows of every arriving extract file to ``out/table``."""
     wide = _stream(spark, source, A.EXTRACT_SCHEMA, files_per_trigger)
     return _append(A.flatten_slots(wide), out, f"flatten -> {out}")
 
 
 def run_flatten_addresses_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Flatten the extract as a stream until all available files are consumed."""
     out = out or run_dir(spark, "flatten_addresses_stream")
     _drain(flatten_stream(spark, table_source(root, "acct_extract"), out))
     return spark.read.parquet(f"{out}/table")
@@ -79,6 +82,7 @@ def anniversary_stream(
 def run_anniversary_reset_stream(
     spark: SparkSession, root: str, batch: dt.date | None = None, out: str | None = None
 ) -> DataFrame:
+    """The anniversary reset as a stream until all available files are consumed."""
     batch = batch or P.latest_update(spark, root)
     out = out or run_dir(spark, "anniversary_reset_stream")
     _drain(anniversary_stream(spark, table_source(root, "phone_records"), out, batch))
@@ -118,6 +122,7 @@ def exceptions_stream(
 def run_consolidate_exceptions_stream(
     spark: SparkSession, root: str, snap: dt.date | None = None, out: str | None = None
 ) -> DataFrame:
+    """Consolidate the exception feeds as streams, each distinct row once."""
     snap = snap or X.latest_snapshot(spark, root)
     out = out or run_dir(spark, "consolidate_exceptions_stream")
     q = exceptions_stream(
@@ -162,6 +167,7 @@ def address_updates_stream(
 
 
 def run_address_updates_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Maintain the keyed updates by upsert as extract files arrive; return the current table."""
     out = out or run_dir(spark, "address_updates_stream")
     q = address_updates_stream(spark, table_source(root, "acct_extract"), M.read_master(spark, root), out)
     _drain(q)

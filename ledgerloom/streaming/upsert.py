@@ -35,6 +35,7 @@ DEFAULT_BUCKETS = 64
 
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
+    """The hash bucket of a key, 0 to ``buckets - 1``."""
     k = F.col(key) if isinstance(key, str) else key
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
