@@ -232,9 +232,11 @@ def _continuation_line() -> Column:
     return F.concat(spaces(CONTINUATION_INDENT), pad_right(blank_if_null("custname"), CONTINUATION_WIDTH))
 
 
-def body_lines(numbered: DataFrame) -> DataFrame:
-    """Every line except page headers: (page, pos, kind, line)."""
-    groups = group_pages(group_counts(numbered))
+def body_lines(numbered: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Every line except page headers: (page, pos, kind, line).  ``groups`` is
+    the result of :func:`group_pages` when the caller already has it."""
+    if groups is None:
+        groups = group_pages(group_counts(numbered))
     placed = place_records(numbered, groups)
     pos = F.lit(FIRST_BODY_LINE) + ((F.col("rank") - F.lit(1)) % F.col("per_page")) * F.col("height")
     lines = F.array_compact(
@@ -308,13 +310,14 @@ def header_lines(pages: DataFrame, report_date: dt.date, spec: ReportSpec = Repo
 
 def report_lines(numbered: DataFrame, report_date: dt.date, spec: ReportSpec = ReportSpec()) -> DataFrame:
     """The whole report: headers for every page plus the body."""
-    groups = group_pages(group_counts(numbered))
+    # One row per remark group, fixed once so headers and body share it.
+    groups = group_pages(group_counts(numbered)).checkpoint(eager=True)
     # Pages run from 1 to the last total's page with no gaps (1 for an empty
     # report).  Only that number reaches the driver; the page rows are
     # generated by a distributed range, never from one group's row.
     last_page = groups.agg(F.max("total_page")).first()[0] or 1
     pages = numbered.sparkSession.range(1, last_page + 1).select(F.col("id").alias("page"))
-    return header_lines(pages, report_date, spec).unionByName(body_lines(numbered))
+    return header_lines(pages, report_date, spec).unionByName(body_lines(numbered, groups))
 
 
 # ---------------------------------------------------------------- all snapshots
