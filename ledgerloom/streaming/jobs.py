@@ -101,8 +101,16 @@ def exceptions_stream(
     snap: dt.date,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
-    """Append each distinct exception row once, whichever feed and batch brings
-    it.  The distinct rows seen so far live in the checkpoint's state store."""
+    """Append each distinct exception row once, whichever feed and batch brings it.
+
+    The rows go through a streaming aggregation on all eleven columns that
+    keeps, per distinct row, the first and the last micro-batch time it was
+    seen.  Aggregation combines copies inside each task before the shuffle,
+    so a row repeated a huge number of times costs one row per task.  In
+    update mode a batch emits the rows it touched; those whose first and last
+    time are both this batch's are new and are appended.  Each batch writes
+    its own folder of the output table (overwritten if the batch is replayed
+    after a restart), so no row is lost or written twice."""
     nf = _stream(spark, not_found_source, X.NOT_FOUND_SCHEMA, files_per_trigger).where(
         F.col("snap_date") == F.lit(snap)
     )
@@ -110,13 +118,25 @@ def exceptions_stream(
         F.col("snap_date") == F.lit(snap)
     )
     tg = _stream(spark, tags_source, X.TAGS_SCHEMA, files_per_trigger)
-    rows = (
-        X.not_found_rows(nf)
-        .unionByName(X.name_discrepancies(ma))
-        .unionByName(X.tag_rows(tg))
-        .dropDuplicates()
+    rows = X.not_found_rows(nf).unionByName(X.name_discrepancies(ma)).unionByName(X.tag_rows(tg))
+    # current_timestamp() is the micro-batch's time, the same for all its rows.
+    stamped = rows.withColumn("_seen", F.current_timestamp())
+    seen = stamped.groupBy(*X.EXCEPTION_COLUMNS).agg(
+        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen")
+    )
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(*X.EXCEPTION_COLUMNS)
+        new.write.mode("overwrite").parquet(f"{out}/table/batch={batch_id}")
+
+    return (
+        seen.writeStream.queryName(f"exceptions -> {out}")
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .outputMode("update")
+        .foreachBatch(append_new)
+        .trigger(availableNow=True)
+        .start()
     )
-    return _append(rows, out, f"exceptions -> {out}")
 
 
 def run_consolidate_exceptions_stream(
@@ -134,7 +154,12 @@ def run_consolidate_exceptions_stream(
         snap,
     )
     _drain(q)
-    return spark.read.parquet(f"{out}/table")
+    return read_exception_table(spark, out)
+
+
+def read_exception_table(spark: SparkSession, out: str) -> DataFrame:
+    """The rows the exception stream has appended so far."""
+    return spark.read.schema(X.EXCEPTION_SCHEMA).parquet(f"{out}/table").select(*X.EXCEPTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- keyed updates
