@@ -67,7 +67,10 @@ def customer_order(df: DataFrame) -> DataFrame:
 def latest_update(spark: SparkSession, root: str) -> dt.date:
     """The most recent valid last-update date in the unload: the default batch."""
     p = read_table(spark, root, "phone_records", columns=["updtyy", "updtmm", "updtdd"])
-    return p.agg(F.max(date_from_parts("updtyy", "updtmm", "updtdd"))).first()[0]
+    latest = p.agg(F.max(date_from_parts("updtyy", "updtmm", "updtdd"))).first()[0]
+    if latest is None:
+        raise ValueError("phone_records holds no valid update date; pass the batch date explicitly")
+    return latest
 
 
 def backfill_rows(phones: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
