@@ -111,6 +111,24 @@ def duplicates(phones: DataFrame) -> DataFrame:
     )
 
 
+def write_by_update_day(phones: DataFrame, path: str) -> str:
+    """Store the phone unload partitioned by last-update month and day.
+
+    The daily anniversary job filters on exactly those two columns, so on this
+    layout Spark reads one of 366 partitions instead of scanning the whole
+    unload; the year test and the date check then run on that slice only.
+    Rows are clustered by customer inside each partition, which is the order
+    the job delivers.  Jobs read the folder like the single-file table."""
+    (
+        phones.repartition("updtmm", "updtdd")
+        .sortWithinPartitions("updtmm", "updtdd", "custno")
+        .write.mode("overwrite")
+        .partitionBy("updtmm", "updtdd")
+        .parquet(path)
+    )
+    return path
+
+
 def run_anniversary_reset(spark: SparkSession, root: str, batch: dt.date | None = None) -> DataFrame:
     """Phone records last updated on the batch day in an earlier year, counter reset, by customer."""
     batch = batch or latest_update(spark, root)
