@@ -31,18 +31,25 @@ def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int) -> D
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def _append(df: DataFrame, out: str, name: str) -> StreamingQuery:
+# Default trigger: process everything available, then stop.  Pass e.g.
+# {"processingTime": "1 minute"} to keep a job running.
+DRAIN = {"availableNow": True}
+
+
+def _append(df: DataFrame, out: str, name: str, trigger: dict | None) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
         .queryName(name)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start(f"{out}/table")
     )
 
 
-def _drain(q: StreamingQuery) -> None:
+def drain(q: StreamingQuery) -> None:
+    """Wait for a query started with the default trigger to finish; re-raise
+    its failure."""
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -52,17 +59,21 @@ def _drain(q: StreamingQuery) -> None:
 
 
 def flatten_stream(
-    spark: SparkSession, source: str, out: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession,
+    source: str,
+    out: str,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append the flattened rows of every arriving extract file to ``out/table``."""
     wide = _stream(spark, source, A.EXTRACT_SCHEMA, files_per_trigger)
-    return _append(A.flatten_slots(wide), out, f"flatten -> {out}")
+    return _append(A.flatten_slots(wide), out, f"flatten -> {out}", trigger)
 
 
 def run_flatten_addresses_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flatten the extract as a stream until all available files are consumed."""
     out = out or run_dir(spark, "flatten_addresses_stream")
-    _drain(flatten_stream(spark, table_source(root, "acct_extract"), out))
+    drain(flatten_stream(spark, table_source(root, "acct_extract"), out))
     return spark.read.parquet(f"{out}/table")
 
 
@@ -70,13 +81,18 @@ def run_flatten_addresses_stream(spark: SparkSession, root: str, out: str | None
 
 
 def anniversary_stream(
-    spark: SparkSession, source: str, out: str, batch: dt.date, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession,
+    source: str,
+    out: str,
+    batch: dt.date,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append the reset rows of every arriving phone file.  Late rows are just
     rows of a later file: the filter depends on nothing but the row itself."""
     schema = P.PHONE_SCHEMA
     phones = _stream(spark, source, schema, files_per_trigger)
-    return _append(P.anniversary_rows(phones, batch), out, f"anniversary -> {out}")
+    return _append(P.anniversary_rows(phones, batch), out, f"anniversary -> {out}", trigger)
 
 
 def run_anniversary_reset_stream(
@@ -85,7 +101,7 @@ def run_anniversary_reset_stream(
     """The anniversary reset as a stream until all available files are consumed."""
     batch = batch or P.latest_update(spark, root)
     out = out or run_dir(spark, "anniversary_reset_stream")
-    _drain(anniversary_stream(spark, table_source(root, "phone_records"), out, batch))
+    drain(anniversary_stream(spark, table_source(root, "phone_records"), out, batch))
     return spark.read.parquet(f"{out}/table")
 
 
@@ -100,6 +116,7 @@ def exceptions_stream(
     out: str,
     snap: dt.date,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append each distinct exception row once, whichever feed and batch brings it.
 
@@ -134,7 +151,7 @@ def exceptions_stream(
         .option("checkpointLocation", f"{out}/_checkpoint")
         .outputMode("update")
         .foreachBatch(append_new)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -153,7 +170,7 @@ def run_consolidate_exceptions_stream(
         out,
         snap,
     )
-    _drain(q)
+    drain(q)
     return read_exception_table(spark, out)
 
 
@@ -171,6 +188,7 @@ def address_updates_stream(
     master_lines: DataFrame,
     out: str,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Maintain the keyed updates by upsert as extract files arrive.
 
@@ -186,7 +204,7 @@ def address_updates_stream(
         candidates.writeStream.queryName(f"updates -> {out}")
         .option("checkpointLocation", f"{out}/_checkpoint")
         .foreachBatch(upsert.apply_batch)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -195,5 +213,5 @@ def run_address_updates_stream(spark: SparkSession, root: str, out: str | None =
     """Maintain the keyed updates by upsert as extract files arrive; return the current table."""
     out = out or run_dir(spark, "address_updates_stream")
     q = address_updates_stream(spark, table_source(root, "acct_extract"), M.read_master(spark, root), out)
-    _drain(q)
+    drain(q)
     return KeyedUpsert(spark, out).current_updates()
