@@ -1,6 +1,7 @@
 """The closed-form pagination against a line-by-line model of the report loop."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,17 @@ def test_branch_lines_are_null_safe(spark):
     assert lines[(5, 3)] == " " * 80
     assert lines[(5, 1)].endswith("  0") and lines[(5, 1)].startswith("      5  ")
     assert lines[(6, 1)].endswith("   ") and "ABCD" in lines[(6, 1)]
+
+
+def test_written_report_reads_back_in_page_order(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    out = f"{scratch}/report"
+    lines = X.run_exception_report(spark, root, out=out)
+    expected = [r.line for r in lines.orderBy("page", "pos").collect()]
+    written = []
+    for part in sorted(glob.glob(f"{out}/part-*")):
+        with open(part, encoding="utf-8") as f:
+            written += f.read().split("\n")[:-1]
+    assert written == expected
+    pages = lines.agg(F.max("page")).first()[0]
+    assert lines.where("kind = 'header'").count() == 6 * pages
