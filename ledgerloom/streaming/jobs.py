@@ -189,14 +189,16 @@ def address_updates_stream(
     out: str,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     trigger: dict | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Maintain the keyed updates by upsert as extract files arrive.
 
     Per reference the table keeps the candidate with the smallest (rec_no,
     slot) seen so far; a batch that brings a smaller one replaces it, and the
     update rows of the replaced references are recomputed against the
-    master.  See :class:`KeyedUpsert` for the versioned, restartable layout."""
-    upsert = KeyedUpsert(spark, out)
+    master.  See :class:`KeyedUpsert` for the versioned, restartable layout;
+    ``buckets`` defaults to a count sized from the master."""
+    upsert = KeyedUpsert(spark, out, buckets)
     upsert.prepare_master(M.first_per_addref(M.parse_master(master_lines)))
     wide = _stream(spark, source, A.EXTRACT_SCHEMA, files_per_trigger)
     candidates = A.flatten_slots(wide)

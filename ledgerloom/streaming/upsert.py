@@ -31,7 +31,10 @@ CANDIDATE_COLUMNS = ["addref", "rec_no", "slot", "custno", "town", "postcode", "
 UPDATE_SCHEMA = StructType(
     [StructField(c, StringType()) for c in A.UPDATE_COLUMNS] + [StructField("in_master", BooleanType())]
 )
-DEFAULT_BUCKETS = 64
+# References per bucket when the bucket count is derived from the master:
+# about 200 MB of candidate rows per bucket file.
+REFERENCES_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
 
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
@@ -40,14 +43,49 @@ def bucket_of(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
+def buckets_for(references: int) -> int:
+    """A power of two giving about ``REFERENCES_PER_BUCKET`` references per bucket."""
+    n = 1
+    while n < MAX_BUCKETS and n * REFERENCES_PER_BUCKET < references:
+        n *= 2
+    return n
+
+
 class KeyedUpsert:
-    def __init__(self, spark: SparkSession, out: str, buckets: int = DEFAULT_BUCKETS):
+    """The upsert state of one output folder.  ``buckets`` is fixed when the
+    folder is first prepared (given, or derived from the master's size) and
+    kept in ``_layout.json``, since every later batch must hash the same way."""
+
+    def __init__(self, spark: SparkSession, out: str, buckets: int | None = None):
         self.spark = spark
         self.out = out.rstrip("/")
-        self.buckets = buckets
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.out).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        stored = self._read_layout()
+        if stored is not None and buckets is not None and stored != buckets:
+            raise ValueError(f"{self.out} was laid out with {stored} buckets, not {buckets}")
+        self.buckets = stored if stored is not None else buckets
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), True)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def _read_layout(self) -> int | None:
+        path = f"{self.out}/_layout.json"
+        if not self._fs.exists(self._Path(path)):
+            return None
+        return int(json.loads(self._read_text(path))["buckets"])
 
     # -- files
 
@@ -61,11 +99,7 @@ class KeyedUpsert:
         return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(p))
 
     def _manifest(self, batch_id: int) -> dict[int, int]:
-        stream = self._fs.open(self._Path(f"{self.out}/_commits/{batch_id}"))
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+        text = self._read_text(f"{self.out}/_commits/{batch_id}")
         return {int(b): v for b, v in json.loads(text)["buckets"].items()}
 
     def _latest_manifest(self, before: int | None = None) -> dict[int, int]:
@@ -73,11 +107,8 @@ class KeyedUpsert:
         return self._manifest(versions[-1]) if versions else {}
 
     def _commit(self, batch_id: int, manifest: dict[int, int]) -> None:
-        out = self._fs.create(self._Path(f"{self.out}/_commits/{batch_id}"), True)
-        try:
-            out.write(bytearray(json.dumps({"buckets": {str(b): v for b, v in manifest.items()}}).encode()))
-        finally:
-            out.close()
+        body = json.dumps({"buckets": {str(b): v for b, v in manifest.items()}})
+        self._write_text(f"{self.out}/_commits/{batch_id}", body)
 
     def _write_bucketed(self, df: DataFrame, path: str) -> None:
         """Write one folder per bucket.  Rows are shuffled by bucket first, so a
@@ -88,10 +119,16 @@ class KeyedUpsert:
     # -- master
 
     def prepare_master(self, master_first: DataFrame) -> None:
-        """Write the master side once, bucketed like the candidates."""
+        """Fix the bucket count and write the master side once, bucketed like
+        the candidates.  Without a given count, the master's number of
+        references (one small aggregate) sizes the buckets."""
         if self._exists(f"{self.out}/master/_SUCCESS"):
             return
         cols = master_first.select("addref", "city", "zip", "statex", "country")
+        if self.buckets is None:
+            self.buckets = buckets_for(cols.count())
+        if self._read_layout() is None:
+            self._write_text(f"{self.out}/_layout.json", json.dumps({"buckets": self.buckets}))
         self._write_bucketed(cols, f"{self.out}/master")
 
     def _master_for(self, touched: list[int]) -> DataFrame:
