@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import as_col
 
 
+def date_lit(d: dt.date | None) -> Column:
+    """A date literal that works for every year from 1 to 9999.
+
+    ``lit(date)`` goes through a text form without zero-padded years and fails
+    for years below 1000; the ISO form always has four digits."""
+    return F.lit(None).cast("date") if d is None else F.lit(d.isoformat()).cast("date")
+
+
 def batch_date(run_date: dt.date) -> dt.date:
     """The business date a nightly batch processes: the day before the run."""
     return run_date - dt.timedelta(days=1)

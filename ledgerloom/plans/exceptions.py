@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerloom.functions.codes import STATE_CODES, map_code
-from ledgerloom.functions.dates import format_date
+from ledgerloom.functions.dates import date_lit, format_date
 from ledgerloom.functions.text import blank_if_null, pad_right, spaces
 from ledgerloom.operators.reshape import align_schema, union_feeds
 from ledgerloom.operators.sequence import number_rows
@@ -285,7 +285,7 @@ def body_lines(numbered: DataFrame, groups: DataFrame | None = None) -> DataFram
 
 def header_lines(pages: DataFrame, report_date: dt.date, spec: ReportSpec = ReportSpec()) -> DataFrame:
     """The six header lines of every page in ``pages`` (a ``page`` column)."""
-    date_text = blank_if_null(format_date(F.lit(report_date).cast("date")))
+    date_text = blank_if_null(format_date(date_lit(report_date)))
     captions = "".join(name.ljust(w) for name, w in zip(
         ["STAFFID", "ALIAS", "HR NAME / CIS NAME", "REMARKS", "CUSTNO", "ACCTCODE", "ACCTNOC"],
         [w for _, w in DETAIL_WIDTHS],

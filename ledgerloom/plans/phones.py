@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ledgerloom.functions.dates import anniversary_of, date_from_parts, parts_form_date
+from ledgerloom.functions.dates import anniversary_of, date_from_parts, date_lit, parts_form_date
 from ledgerloom.operators.dedupe import count_copies
 from ledgerloom.session import run_dir
 from ledgerloom.sources.tables import read_table, write_table
@@ -85,7 +85,7 @@ def backfill_rows(phones: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         raise ValueError(f"a backfill covers at most {MAX_BACKFILL_DAYS} days")
     spark = phones.sparkSession
     dates = spark.range(days).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("batch_date")
+        F.date_add(date_lit(start), F.col("id").cast("int")).alias("batch_date")
     ).select("batch_date", F.month("batch_date").alias("_m"), F.dayofmonth("batch_date").alias("_d"),
              F.year("batch_date").alias("_y"))
     valid = phones.where(parts_form_date("updtyy", "updtmm", "updtdd"))
@@ -146,7 +146,7 @@ def run_anniversary_backfill(
 ) -> DataFrame:
     """Defaults to the 31 days ending at the latest update date."""
     end = end or latest_update(spark, root)
-    start = start or end - dt.timedelta(days=30)
+    start = start or end - dt.timedelta(days=min(30, (end - dt.date.min).days))
     return backfill_rows(read_phones(spark, root), start, end)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.dates import date_lit
+
 
 def table_path(root: str, name: str) -> str:
     """Where the table ``name`` lives under ``root``."""
@@ -45,7 +47,7 @@ def read_snapshot(
     schema: StructType | None = None,
 ) -> DataFrame:
     """Only the rows of one snapshot; the predicate reaches the scan."""
-    return read_table(spark, root, name, schema).where(F.col(column) == F.lit(snap))
+    return read_table(spark, root, name, schema).where(F.col(column) == date_lit(snap))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.functions.dates import date_lit
 from ledgerloom.plans import addresses as A
 from ledgerloom.plans import exceptions as X
 from ledgerloom.plans import master as M
@@ -129,10 +130,10 @@ def exceptions_stream(
     its own folder of the output table (overwritten if the batch is replayed
     after a restart), so no row is lost or written twice."""
     nf = _stream(spark, not_found_source, X.NOT_FOUND_SCHEMA, files_per_trigger).where(
-        F.col("snap_date") == F.lit(snap)
+        F.col("snap_date") == date_lit(snap)
     )
     ma = _stream(spark, matched_source, X.MATCHED_SCHEMA, files_per_trigger).where(
-        F.col("snap_date") == F.lit(snap)
+        F.col("snap_date") == date_lit(snap)
     )
     tg = _stream(spark, tags_source, X.TAGS_SCHEMA, files_per_trigger)
     rows = X.not_found_rows(nf).unionByName(X.name_discrepancies(ma)).unionByName(X.tag_rows(tg))

@@ -7,7 +7,7 @@ import tempfile
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.plans import phone_sql
@@ -23,6 +23,8 @@ ROW = st.tuples(st.sampled_from(["00090000001", "00100000002", "00100000003"]),
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@example([("00090000001", None, 98, 1, 1)])
+@example([("00090000001", None, 1, 1, 5)])
 @given(st.lists(ROW, min_size=1, max_size=80).filter(
     lambda rs: any(y and m and d and 1 <= m <= 12 and 1 <= d <= 28 and y >= 1 for _, _, y, m, d in rs)))
 def test_anniversary_jobs_agree_with_sql(spark, phone_rows):

@@ -101,3 +101,10 @@ def test_anniversary_predicate(spark):
 
 def test_format_date(spark):
     assert one(spark, format_date("d"), [(dt.date(2024, 3, 5),)], "d date") == ["05-03-2024"]
+
+
+def test_date_literals_for_early_years(spark):
+    from ledgerloom.functions.dates import date_lit
+
+    got = spark.range(1).select(date_lit(dt.date(97, 12, 2)), date_lit(dt.date(1, 1, 1)), date_lit(None)).first()
+    assert tuple(got) == (dt.date(97, 12, 2), dt.date(1, 1, 1), None)
