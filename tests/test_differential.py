@@ -17,7 +17,8 @@ from conftest import rows
 
 # Made-up values for the test: a few towns (one longer than 25), postcodes,
 # state ids (blank, excluded, unknown), customer numbers and references.
-TOWNS = st.sampled_from([None, "", "IPOH", "IPOH  ", "ipoh", "KAMPUNG BARU", "TAMAN BUKIT INDAH JAYA BARAT"])
+TOWNS = st.sampled_from([None, "", "IPOH", "IPOH  ", "ipoh", "KAMPUNG BARU", "TAMAN BUKIT INDAH JAYA BARAT",
+                         "KAMPUNG BÄRU", "  PEKAN", "TAMAN SERI ÉMAS JAYA BARU UTARA"])
 POSTCODES = st.sampled_from([None, "", "30000", "30001", "4100"])
 STATES = st.sampled_from([None, "", "  ", "08", "17", "99", "01", " 8"])
 CUSTNOS = st.sampled_from([None, "", "   ", "00100000001", "00100000002"])
@@ -69,7 +70,14 @@ def test_policies_agree_with_sql(spark, records, masters):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     wide = A.read_extract(spark, folder)
     parsed = M.parse_master(M.read_master(spark, folder))
+    keyed = A.updates_keyed(A.flatten_slots(wide), parsed)
+    relational = A.updates_relational(wide, parsed)
     for got, sql in [
+        (A.flat_lines(A.flatten_slots(wide)), address_sql.FLAT_LINES_ORIGINAL),
+        (A.flat_lines_padded(A.flatten_slots_as_stored(wide)), address_sql.FLAT_LINES_REWRITE),
+        (A.update_lines(keyed), address_sql.KEYED_UPDATE_LINES),
+        (A.update_lines_padded(relational), address_sql.RELATIONAL_UPDATE_LINES),
+        (A.run_flat_file_roundtrip(spark, folder, out=f"{folder}/roundtrip"), address_sql.FLAT_FILE_ROUNDTRIP),
         (A.updates_keyed(A.flatten_slots(wide), parsed), address_sql.KEYED_ADDRESS_UPDATES),
         (A.updates_relational(wide, parsed), address_sql.RELATIONAL_ADDRESS_UPDATES),
         (A.control_totals(A.flatten_slots(wide), M.read_master(spark, folder),
