@@ -45,3 +45,4 @@ def test_anniversary_jobs_agree_with_sql(spark, phone_rows):
         (P.run_duplicate_phone_records(spark, folder), phone_sql.DUPLICATE_PHONE_RECORDS),
     ]:
         assert rows(got) == sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)
+
