@@ -148,3 +148,13 @@ def test_written_report_reads_back_in_page_order(spark, data_dir, scratch):
     assert written == expected
     pages = lines.agg(F.max("page")).first()[0]
     assert lines.where("kind = 'header'").count() == 6 * pages
+
+
+def test_branch_listing_is_one_file_in_order(spark, data_dir, scratch):
+    out = f"{scratch}/listing"
+    lines = B.run_branch_listing(spark, f"{data_dir}/sf0.001", out=out)
+    parts = sorted(glob.glob(f"{out}/part-*"))
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8") as f:
+        written = f.read().split("\n")[:-1]
+    assert written == [r.line for r in lines.orderBy("brnbr", "line_no").collect()]
