@@ -61,3 +61,8 @@ FROM p WHERE NOT ok"""
 
 DUPLICATE_PHONE_RECORDS = f"""SELECT {_COLUMNS}, count(*) AS copies
 FROM phone_records GROUP BY ALL HAVING count(*) > 1"""
+
+PHONE_UPDATE_PROFILE = f"""WITH {VALID_DATES}
+SELECT updtyy AS update_year, updsource, count(*) AS records, count(DISTINCT custno) AS customers,
+  count(*) FILTER (WHERE NOT ok) AS invalid_dates
+FROM p GROUP BY updtyy, updsource"""

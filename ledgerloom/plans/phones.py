@@ -129,6 +129,25 @@ def write_by_update_day(phones: DataFrame, path: str) -> str:
     return path
 
 
+def update_profile(phones: DataFrame) -> DataFrame:
+    """Records per last-update year and update source, with their distinct
+    customers and how many carry date parts that form no date.  The distinct
+    count runs as two aggregations whose first one combines each customer's
+    rows inside every task, so a customer holding a large share of the unload
+    does not skew the shuffle."""
+    valid = parts_form_date("updtyy", "updtmm", "updtdd")
+    return phones.groupBy(F.col("updtyy").alias("update_year"), "updsource").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("custno").alias("customers"),
+        F.count(F.when(~valid, 1)).alias("invalid_dates"),
+    )
+
+
+def run_phone_update_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The phone unload profiled by last-update year and update source."""
+    return update_profile(read_phones(spark, root))
+
+
 def run_anniversary_reset(spark: SparkSession, root: str, batch: dt.date | None = None) -> DataFrame:
     """Phone records last updated on the batch day in an earlier year, counter reset, by customer."""
     batch = batch or latest_update(spark, root)

@@ -50,6 +50,7 @@ CASES = [
     (master.run_master_state_mismatch, address_sql.MASTER_STATE_MISMATCH),
     (exceptions.run_recurring_exception_staff, exception_sql.RECURRING_EXCEPTION_STAFF),
     (addresses.run_address_update_state_summary, address_sql.UPDATE_STATE_SUMMARY),
+    (phones.run_phone_update_profile, phone_sql.PHONE_UPDATE_PROFILE),
 ]
 
 
