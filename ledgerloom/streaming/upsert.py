@@ -103,12 +103,26 @@ class KeyedUpsert:
         return {int(b): v for b, v in json.loads(text)["buckets"].items()}
 
     def _latest_manifest(self, before: int | None = None) -> dict[int, int]:
+        """The newest committed manifest (older than ``before`` if given).
+
+        Batches run in order, so the usual answer is the batch just before, or
+        the one the ``_latest`` pointer names; listing all commits is the
+        fallback after an unusual gap."""
+        if before is not None:
+            if before - 1 >= 0 and self._exists(f"{self.out}/_commits/{before - 1}"):
+                return self._manifest(before - 1)
+        elif self._exists(f"{self.out}/_latest"):
+            latest = int(self._read_text(f"{self.out}/_latest"))
+            if self._exists(f"{self.out}/_commits/{latest}"):
+                return self._manifest(latest)
         versions = [v for v in self._committed() if before is None or v < before]
         return self._manifest(versions[-1]) if versions else {}
 
     def _commit(self, batch_id: int, manifest: dict[int, int]) -> None:
+        """Write the batch's manifest, then point readers at it."""
         body = json.dumps({"buckets": {str(b): v for b, v in manifest.items()}})
         self._write_text(f"{self.out}/_commits/{batch_id}", body)
+        self._write_text(f"{self.out}/_latest", str(batch_id))
 
     def _write_bucketed(self, df: DataFrame, path: str) -> None:
         """Write one folder per bucket.  Rows are shuffled by bucket first, so a
@@ -138,7 +152,8 @@ class KeyedUpsert:
     # -- batches
 
     def apply_batch(self, flat: DataFrame, batch_id: int) -> None:
-        if batch_id in self._committed():
+        """Merge one micro-batch of flattened extract rows (``foreachBatch``)."""
+        if self._exists(f"{self.out}/_commits/{batch_id}"):
             return
         batch_best = A.recode_extract(flat).select(*CANDIDATE_COLUMNS).withColumn(
             "bucket", bucket_of("addref", self.buckets)
