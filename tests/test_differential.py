@@ -33,13 +33,14 @@ MASTER = st.tuples(
     st.sampled_from(["30000", "30001", ""]),
     st.sampled_from(["MALAYSIA", "", "SINGAPORE"]),
     st.booleans(),
+    st.sampled_from(["08", "01", "17", "", "99"]),
 )
 
 
-def master_line(addref, city, statex, zip_, country, short) -> str:
+def master_line(addref, city, statex, zip_, country, short, stateid) -> str:
     line = [" "] * 292
     for value, start, width in [("00100000001", 1, 11), (addref, 13, 11), (city, 244, 25), (statex, 269, 3),
-                                (zip_, 274, 5), (country, 283, 10)]:
+                                (stateid, 272, 2), (zip_, 274, 5), (country, 283, 10)]:
         line[start - 1:start - 1 + width] = list(value[:width].ljust(width))
     text = "".join(line)
     return text[:120] if short else text.rstrip(" ")
@@ -54,14 +55,15 @@ def write(folder, records, masters):
         (f"{n}{i}", pa.int64() if n == "addref" else pa.string())
         for i in range(1, 6) for n in ["custno", "town", "postcode", "state_id", "addref"]])
     pq.write_table(pa.table(cols, schema=schema), os.path.join(folder, "acct_extract.parquet"))
-    lines = [master_line(*m) for m in masters]
+    lines = [master_line(*m) if isinstance(m, tuple) else m for m in masters]
     pq.write_table(pa.table({"line_no": list(range(1, len(lines) + 1)), "line": lines},
                             schema=pa.schema([("line_no", pa.int64()), ("line", pa.string())])),
                    os.path.join(folder, "address_master.parquet"))
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(RECORD, min_size=1, max_size=12), st.lists(MASTER, max_size=8))
+@given(st.lists(RECORD, min_size=1, max_size=12),
+       st.lists(st.one_of(MASTER, st.sampled_from(["", "     "])), max_size=8))
 def test_policies_agree_with_sql(spark, records, masters):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write(folder, records, masters)
@@ -72,7 +74,15 @@ def test_policies_agree_with_sql(spark, records, masters):
     parsed = M.parse_master(M.read_master(spark, folder))
     keyed = A.updates_keyed(A.flatten_slots(wide), parsed)
     relational = A.updates_relational(wide, parsed)
+    lines = M.read_master(spark, folder)
     for got, sql in [
+        (parsed, address_sql.PARSED_MASTER),
+        (M.first_per_addref(parsed), address_sql.MASTER_FIRST_LINES),
+        (M.distinct_versions(parsed), address_sql.MASTER_VERSIONS),
+        (M.quality_profile(lines), address_sql.MASTER_QUALITY_PROFILE),
+        (M.state_mismatches(parsed), address_sql.MASTER_STATE_MISMATCH),
+        (A.slot_profile(wide), address_sql.EXTRACT_SLOT_PROFILE),
+        (A.conflicting_addresses(A.flatten_slots(wide)), address_sql.CONFLICTING_EXTRACT_ADDRESSES),
         (A.flat_lines(A.flatten_slots(wide)), address_sql.FLAT_LINES_ORIGINAL),
         (A.flat_lines_padded(A.flatten_slots_as_stored(wide)), address_sql.FLAT_LINES_REWRITE),
         (A.update_lines(keyed), address_sql.KEYED_UPDATE_LINES),
