@@ -122,8 +122,7 @@ def write_by_update_day(phones: DataFrame, path: str) -> str:
     (
         phones.repartition("updtmm", "updtdd")
         .sortWithinPartitions("updtmm", "updtdd", "custno")
-        .write.mode("overwrite")
-        .partitionBy("updtmm", "updtdd")
+        .write.partitionBy("updtmm", "updtdd")
         .parquet(path)
     )
     return path

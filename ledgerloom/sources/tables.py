@@ -50,8 +50,8 @@ def read_snapshot(
     return read_table(spark, root, name, schema).where(F.col(column) == date_lit(snap))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as Parquet at ``path``."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as Parquet at ``path``; by default ``path`` must not exist yet."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
