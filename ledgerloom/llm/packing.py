@@ -14,11 +14,14 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,44 +42,61 @@ class Limits:
     smallest_cut: int = 8
 
 
+#: How byte-level tokenizers split a text before they join bytes to tokens.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The sign that stands for each byte in byte-level vocabularies: visible Latin-1 signs
+    for themselves, the other bytes in order from code point 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Encoder:
     """Token ids of texts by a tokenizer file, as little-endian unsigned 32-bit numbers.
 
-    A byte-level tokenizer never joins text across a space that follows a non-space, so
-    such stretches are encoded once and remembered.  Other tokenizers, and texts with
-    spaces beside other white space, are encoded whole."""
-
-    _MOST = 400_000
+    Byte-level vocabularies whose ids follow the order of their merges, the usual kind,
+    run in tiktoken, which gives the same ids several times faster.  All others run in
+    tokenizers."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import regex
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        parts = json.loads(self._tokenizer.to_str())
-        first = parts.get("pre_tokenizer") or {}
-        self._by_stretch = (first.get("type") == "ByteLevel" and first.get("use_regex", True)
-                            and not first.get("add_prefix_space") and not parts.get("normalizer"))
-        self._joined = regex.compile(r"\s (?=\s|$)")
-        self._known: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        self._special: list[str] = []
+        self._ranked = self._by_rank(json.loads(self._tokenizer.to_str()))
+
+    def _by_rank(self, parts: dict) -> tiktoken.Encoding | None:
+        split, model, added = parts.get("pre_tokenizer") or {}, parts["model"], parts.get("added_tokens") or []
+        plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        if model.get("type") != "BPE" or not plain or parts.get("normalizer") or any(
+                t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
+            return None
+        alphabet, special = byte_alphabet(), {t["content"]: t["id"] for t in added}
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        if any(model["vocab"].get(t) != 256 + i for i, t in enumerate(merged)):
+            return None
+        ranks = {bytes(alphabet[c] for c in t): i for t, i in model["vocab"].items() if t not in special}
+        self._special = list(special)
+        return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def __call__(self, text: str) -> bytes:
-        if not self._by_stretch or self._joined.search(text):
-            return self._encoded([text])[0] if text else b""
-        first, *rest = text.split(" ")
-        stretches = [first, *[" " + x for x in rest]] if first else [" " + x for x in rest]
-        known = self._known
-        if new := [x for x in dict.fromkeys(stretches) if x not in known]:
-            if len(known) > self._MOST:
-                known.clear()
-                new = list(dict.fromkeys(stretches))
-            known.update(zip(new, self._encoded(new)))
-        return b"".join(map(known.__getitem__, stretches))
+        if not self._ranked:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        elif any(s in text for s in self._special):
+            ids = self._ranked.encode(text, allowed_special="all")
+        else:
+            ids = self._ranked.encode_ordinary(text)
+        return np.array(array("I", ids), "<u4").tobytes()
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder per worker process."""
+    return Encoder(path)
 
 
 class Packer:
@@ -174,7 +194,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         packer = Packer(limits, TaskContext.get().partitionId() << _ID_BITS)
         kind = None
 
