@@ -29,11 +29,6 @@ def blank_if_null(c: Column | str, zero_as_blank: bool = False) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def trim_spaces(c: Column | str) -> Column:
-    """Remove surrounding spaces (only the space character, as record files pad with it)."""
-    return F.trim(as_col(c))
-
-
 def dot_as_blank(c: Column | str) -> Column:
     """A field holding a lone '.' reads as empty, the usual convention for missing text."""
     c = as_col(c)

@@ -21,14 +21,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerloom.functions.codes import EXCLUDED_STATE_ID, HOME_COUNTRY, STATE_CODES, map_code
 from ledgerloom.functions.layout import Field, Layout, render_padded
 from ledgerloom.functions.text import zero_pad
+from ledgerloom.operators.components import connected_groups
 from ledgerloom.operators.dedupe import keep_first
 from ledgerloom.operators.reconcile import all_equal, match_merge, some_differs
 from ledgerloom.operators.reshape import unpivot_slots
+from ledgerloom.operators.sequence import number_rows, number_sorted, sort_fixed
 from ledgerloom.plans import master as M
 from ledgerloom.session import run_dir
 from ledgerloom.sources.staging import staged_output
 from ledgerloom.sources.tables import read_table, write_table
-from ledgerloom.operators.sequence import number_rows
 from ledgerloom.sources.text_files import line_numbers, read_lines, write_lines
 
 SLOTS = 5
@@ -127,11 +128,6 @@ def flat_lines_padded(stored: DataFrame) -> DataFrame:
     return stored.select("rec_no", "slot", line.alias("line"))
 
 
-def read_flat_lines(lines: DataFrame) -> DataFrame:
-    """Fields of positional flattened records, surrounding spaces removed."""
-    return lines.select(*FLAT_LAYOUT.parse("line", dot_blank=False))
-
-
 # ---------------------------------------------------------------- keyed policy
 
 
@@ -154,16 +150,13 @@ def recode_extract(flat: DataFrame) -> DataFrame:
 
 def merge_with_master(extract_first: DataFrame, master_first: DataFrame) -> DataFrame:
     """Pair each first extract row with the first master line of its reference."""
-    left = extract_first.select("addref", "custno", "town", "postcode", "state_code", "country")
-    right = master_first.select(
-        "addref", "city", "zip", "statex", F.col("country").alias("master_country")
-    )
-    return match_merge(left, right, "addref", ["city", "zip", "statex", "master_country"])
+    return merge_with_master_of(
+        extract_first.select("addref", "custno", "town", "postcode", "state_code", "country"), master_first)
 
 
-def keyed_changes(merged: DataFrame) -> DataFrame:
-    """Rows of the match-merge whose address differs from the master (or is new)."""
-    same = all_equal(
+def same_as_master() -> Column:
+    """Whether a match-merged row has the address that the master has."""
+    return all_equal(
         [
             (F.col("town"), F.col("city")),
             (F.col("postcode"), F.col("zip")),
@@ -171,7 +164,11 @@ def keyed_changes(merged: DataFrame) -> DataFrame:
             (F.col("country"), F.col("master_country")),
         ]
     )
-    return merged.where(~same).select(*UPDATE_COLUMNS, "in_master")
+
+
+def keyed_changes(merged: DataFrame) -> DataFrame:
+    """Rows of the match-merge whose address differs from the master (or is new)."""
+    return merged.where(~same_as_master()).select(*UPDATE_COLUMNS, "in_master")
 
 
 def updates_keyed(flat: DataFrame, parsed_master: DataFrame) -> DataFrame:
@@ -272,21 +269,27 @@ def control_totals(flat: DataFrame, master_lines: DataFrame, updates: DataFrame)
 
 
 def slot_profile(wide: DataFrame) -> DataFrame:
-    """Per slot, counts of occupied slots and of the data faults that matter."""
-    slots = unpivot_slots(wide, SLOT_FIELDS, SLOTS)
-    occupied = F.trim("custno") != ""
-    occupied = F.coalesce(occupied, F.lit(False))
-    state = F.trim("state_id")
+    """Per slot, counts of occupied slots and of the data faults that matter.
+
+    All slots are counted in one pass over the records, so an empty extract has its
+    five rows too."""
     known = [f"{i:02d}" for i in range(1, 18)]
-    excluded = state.isNull() | state.isin("", EXCLUDED_STATE_ID)
-    unmapped = state.isNotNull() & (state != "") & ~state.isin(*known)
-    return slots.groupBy("slot").agg(
-        F.count(F.when(occupied, 1)).alias("occupied"),
-        F.count(F.when(F.col("custno").rlike("^ +$"), 1)).alias("space_custno"),
-        F.count(F.when(occupied & F.col("addref").isNull(), 1)).alias("missing_addref"),
-        F.count(F.when(occupied & excluded, 1)).alias("excluded_state"),
-        F.count(F.when(occupied & unmapped, 1)).alias("unmapped_state"),
-    )
+
+    def counts(i: int) -> Column:
+        custno, state = F.col(f"custno{i}"), F.trim(f"state_id{i}")
+        occupied = F.trim(custno) != ""
+        excluded = state.isNull() | state.isin("", EXCLUDED_STATE_ID)
+        unmapped = state.isNotNull() & (state != "") & ~state.isin(*known)
+        return F.struct(
+            F.lit(i).alias("slot"),
+            F.count_if(occupied).alias("occupied"),
+            F.count_if((custno != "") & (F.trim(custno) == "")).alias("space_custno"),
+            F.count_if(occupied & F.col(f"addref{i}").isNull()).alias("missing_addref"),
+            F.count_if(occupied & excluded).alias("excluded_state"),
+            F.count_if(occupied & unmapped).alias("unmapped_state"),
+        )
+
+    return wide.agg(F.array(*[counts(i) for i in range(1, SLOTS + 1)]).alias("slots")).select(F.inline("slots"))
 
 
 def conflicting_addresses(flat: DataFrame) -> DataFrame:
@@ -333,12 +336,12 @@ def state_summary(updates: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_refs(flat: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-blank references; 0.5% standard
-    error keeps the estimate within 2% with a wide margin."""
-    return flat.where(F.col("addref") != "").agg(
-        F.approx_count_distinct("addref", rsd).cast("double").alias("estimate")
-    )
+def approx_distinct_refs(flat: DataFrame, log2_size: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct non-blank references.  A sketch of 2^16 registers has
+    a standard error of about 0.4%, which keeps the estimate within 2% with a wide
+    margin.  Each task sends one sketch, whatever the number of references."""
+    sketch = F.hll_sketch_agg("addref", log2_size)
+    return flat.where(F.col("addref") != "").agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def sample_updates(updates: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -350,6 +353,51 @@ def sample_updates(updates: DataFrame, fraction: float = 0.01, seed: int = 7) ->
     return updates.where(u < F.lit(fraction))
 
 
+def holder_groups(flat: DataFrame) -> DataFrame:
+    """Customers connected through joint accounts: (custno, group_id, members).
+
+    Every holder of a record is linked to the record's first one, so a record with n
+    holders gives n - 1 links.  Customers are numbered in order of their number, so the
+    smallest node of a group is its smallest customer."""
+    customers = number_rows(flat.select("custno").distinct(), ["custno"], "node")
+    holders = flat.select("rec_no", "custno").distinct().join(customers, "custno")
+    first = holders.groupBy("rec_no").agg(F.min("node").alias("b"))
+    links = holders.join(first, "rec_no").select(F.col("node").alias("a"), "b")
+    grouped = customers.join(connected_groups(links), "node", "left").select("custno", "node", F.coalesce("group", "node").alias("group"))
+    groups = grouped.groupBy("group").agg(F.min("custno").alias("group_id"), F.count("*").alias("members"))
+    return grouped.join(groups, "group").select("custno", "group_id", "members")
+
+
+def updates_history(daily: DataFrame, parsed_master: DataFrame) -> DataFrame:
+    """Keyed updates of several daily extracts, each compared with the master as the earlier
+    runs left it: the update columns with ``run_date``.
+
+    After a run that holds a reference, the master has that run's address, cut to the
+    fields' widths, whether or not it was an update.  So a run compares with the last
+    earlier day that has the reference, and only the first one with the master itself."""
+    flat = flatten_slots(daily).join(daily.select("rec_no", "run_date"), "rec_no")
+    kept = flat.where(~F.col("state_id").isin(EXCLUDED_STATE_ID, ""))
+    kept = kept.withColumn("state_code", map_code("state_id", STATE_CODES, "")).withColumn("country", F.lit(HOME_COUNTRY))
+    values = ["custno", "town", "postcode", "state_code", "country"]
+    first = keep_first(kept.select("run_date", "addref", "rec_no", "slot", *values), ["run_date", "addref"], ["rec_no", "slot"])
+    width = {f.name: f.width for f in UPDATE_LAYOUT.fields}
+    fields = {"city": "town", "zip": "postcode", "statex": "state_code", "master_country": "country"}
+    # One row per reference and day.
+    by_day = Window.partitionBy("addref").orderBy("run_date")
+    left = F.struct(*[F.rtrim(F.substring(c, 1, width[c])).alias(m) for m, c in fields.items()])
+    merged = merge_with_master_of(first.withColumn("before", F.lag(left).over(by_day)), M.first_per_addref(parsed_master))
+    seen = F.col("before").isNotNull()
+    merged = merged.select("run_date", "addref", *values, (seen | F.col("in_master")).alias("in_master"),
+                           *[F.when(seen, F.col(f"before.{m}")).otherwise(F.col(m)).alias(m) for m in fields])
+    return merged.where(~same_as_master()).select("run_date", *UPDATE_COLUMNS, "in_master")
+
+
+def merge_with_master_of(extract: DataFrame, master_first: DataFrame) -> DataFrame:
+    """Every row beside the first master line of its reference."""
+    right = master_first.select("addref", "city", "zip", "statex", F.col("country").alias("master_country"))
+    return match_merge(extract, right, "addref", ["city", "zip", "statex", "master_country"])
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -481,9 +529,9 @@ def run_flat_file_roundtrip(spark: SparkSession, root: str, out: str | None = No
     """Write the 200-character flat file, read it back by position, and give
     each line its (rec_no, slot) again by matching line numbers."""
     out = out or run_dir(spark, "flat_file_roundtrip")
-    lines = flat_lines(_flat(spark, root))
-    write_lines(lines, f"{out}/lines", ["rec_no", "slot"])
-    keys = number_rows(lines.select("rec_no", "slot"), ["rec_no", "slot"], "line_index", start=0)
+    lines = sort_fixed(flat_lines(_flat(spark, root)), ["rec_no", "slot"])
+    write_lines(lines, f"{out}/lines")
+    keys = number_sorted(lines.select("rec_no", "slot"), "line_index", start=0)
     back = line_numbers(read_lines(spark, f"{out}/lines"))
     fields = back.select("line_index", *FLAT_LAYOUT.parse("line", dot_blank=False))
     return keys.join(fields, "line_index").select(*FLAT_COLUMNS)
@@ -495,3 +543,21 @@ def run_update_file_roundtrip(spark: SparkSession, root: str, out: str | None =
     lines = update_lines(updates_keyed(_flat(spark, root), _parsed_master(spark, root)))
     write_lines(lines, f"{out}/lines", ["addref"])
     return read_update_lines(spark.read.text(f"{out}/lines").withColumnRenamed("value", "line"))
+
+
+def run_joint_holder_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who are connected through joint accounts, directly or through others."""
+    return holder_groups(_flat(spark, root))
+
+
+def run_address_updates_keyed_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The keyed updates of several daily extracts in turn, with one update file per day."""
+    out = out or run_dir(spark, "address_updates_history")
+    daily = read_table(spark, root, "acct_extract_daily")
+    with staged_output(spark, out) as staging:
+        write_table(updates_history(daily, _parsed_master(spark, root)), f"{staging}/table")
+        lines = spark.read.parquet(f"{staging}/table").select(
+            "run_date", "addref", UPDATE_LAYOUT.render({c: F.col(c) for c in UPDATE_LAYOUT.names}).alias("line"))
+        ordered = lines.repartitionByRange("run_date", "addref").sortWithinPartitions("run_date", "addref")
+        ordered.select("run_date", F.regexp_replace("line", "[\\r\\n]", " ").alias("line")).write.partitionBy("run_date").text(f"{staging}/lines")
+    return spark.read.parquet(f"{out}/table")

@@ -20,3 +20,10 @@ UNION ALL
 SELECT brnbr, 2, repeat(' ', 45) || {_left('addr2', 35)} FROM branches
 UNION ALL
 SELECT brnbr, 3, repeat(' ', 45) || {_left('addr3', 35)} FROM branches"""
+
+BRANCH_LISTING_REPORT = f"""WITH listing AS ({BRANCH_LISTING}),
+ranked AS (SELECT *, dense_rank() OVER (ORDER BY brnbr) - 1 AS r FROM listing)
+SELECT r // 11 + 1 AS page, 3 * (r % 11) + line_no + 1 AS pos, line FROM ranked
+UNION ALL
+SELECT p, 1, 'BRANCH LISTING     PAGE : ' || p
+FROM (SELECT unnest(range(1, (SELECT greatest(ceil(count(*) / 11), 1) FROM branches)::BIGINT + 1)) AS p)"""

@@ -144,7 +144,7 @@ SELECT 'resign_matched', snap_date, sum(n), count(*)
 FROM (SELECT *, count(*) AS n FROM resign_matched GROUP BY ALL) GROUP BY snap_date"""
 
 EXCEPTIONS_BY_BRANCH = _with(SNAPSHOT) + """, counts AS (
-  SELECT orgid, count(*) AS staff_rows, count(DISTINCT staffid) AS distinct_staff
+  SELECT orgid, count(*) AS staff_rows, count(DISTINCT nullif(staffid, '')) AS distinct_staff
   FROM resign_notfound WHERE snap_date = (SELECT snap FROM params) GROUP BY orgid
 )
 SELECT c.orgid, b.brnbr, b.brabbrv, b.brname,
@@ -157,7 +157,20 @@ FROM counts c LEFT JOIN branches b ON c.orgid = lpad(CAST(b.brnbr AS VARCHAR), 7
 
 RECURRING_EXCEPTION_STAFF = """SELECT 'resign_notfound' AS feed, staffid, count(DISTINCT snap_date) AS snapshots,
   min(snap_date) AS first_snap, max(snap_date) AS last_snap, count(*) AS "rows"
-FROM resign_notfound WHERE staffid IS NOT NULL GROUP BY staffid
+FROM resign_notfound WHERE staffid <> '' GROUP BY staffid
 UNION ALL
 SELECT 'resign_matched', staffid, count(DISTINCT snap_date), min(snap_date), max(snap_date), count(*)
-FROM resign_matched WHERE staffid IS NOT NULL GROUP BY staffid"""
+FROM resign_matched WHERE staffid <> '' GROUP BY staffid"""
+
+EXCEPTION_MONTH_CHANGES = """WITH dates AS (
+  SELECT snap_date FROM resign_notfound UNION SELECT snap_date FROM resign_matched
+), snaps AS (SELECT max(snap_date) AS s, (SELECT max(snap_date) FROM dates WHERE snap_date < (SELECT max(snap_date) FROM dates)) AS b FROM dates),
+found AS (
+  SELECT trim(coalesce(remarks, ''), ' ') AS remarks, trim(staffid, ' ') AS staffid, snap_date FROM resign_notfound
+  UNION ALL
+  SELECT '004 NAME DISCREPANCY', trim(staffid, ' '), snap_date FROM resign_matched WHERE hrname <> custname
+), pairs AS (
+  SELECT remarks, staffid, bool_or(snap_date = s) AS now, bool_or(snap_date = b) AS was
+  FROM found, snaps WHERE staffid <> '' AND (snap_date = s OR snap_date = b) GROUP BY ALL
+)
+SELECT remarks, staffid, CASE WHEN now AND was THEN 'open' WHEN now THEN 'new' ELSE 'resolved' END AS status FROM pairs"""

@@ -89,7 +89,7 @@ class ReportSpec:
 
     report_id: str = "HRD RESIGN"
     organisation: str = ""
-    program_id: str = "EXCRPT01"
+    program_id: str = ""
     branch: str = "0000000"
     title: str = "EXCEPTION REPORT FOR RESIGNED STAFF(MONTHLY)"
 
@@ -283,21 +283,29 @@ def body_lines(numbered: DataFrame, groups: DataFrame | None = None) -> DataFram
     )
 
 
-def header_lines(pages: DataFrame, report_date: dt.date, spec: ReportSpec = ReportSpec()) -> DataFrame:
+def report_pages(groups: DataFrame) -> DataFrame:
+    """The pages of the report, 1 to the last total's page (1 for an empty report).
+
+    Only that number reaches the driver; the rows come from a distributed range."""
+    last_page = groups.agg(F.max("total_page")).first()[0] or 1
+    return groups.sparkSession.range(1, last_page + 1).select(F.col("id").alias("page"))
+
+
+def header_lines(pages: DataFrame, report_date: dt.date | None, spec: ReportSpec = ReportSpec()) -> DataFrame:
     """The six header lines of every page in ``pages`` (a ``page`` column)."""
     date_text = blank_if_null(format_date(date_lit(report_date)))
     captions = "".join(name.ljust(w) for name, w in zip(
-        ["STAFFID", "ALIAS", "HR NAME / CIS NAME", "REMARKS", "CUSTNO", "ACCTCODE", "ACCTNOC"],
+        ["STAFFID", "ALIAS", "HR NAME / CUSTOMER NAME", "REMARKS", "CUSTNO", "ACCTCODE", "ACCTNOC"],
         [w for _, w in DETAIL_WIDTHS],
     ))
     rules = "".join(("=" * n).ljust(w) for n, (_, w) in zip([9, 15, 40, 25, 11, 8, 20], DETAIL_WIDTHS))
     texts = [
         F.concat(
-            F.lit(f"REPORT ID   : {spec.report_id}".ljust(49) + spec.organisation.ljust(23) + "PAGE : "),
+            F.lit(f"REPORT ID   : {spec.report_id}{' ' * 25}{spec.organisation}{' ' * 5}PAGE : "),
             F.col("page").cast("string"),
         ),
-        F.concat(F.lit(f"PROGRAM ID  : {spec.program_id}".ljust(87) + "REPORT DATE : "), date_text),
-        F.lit(f"BRANCH      : {spec.branch}".ljust(46) + spec.title),
+        F.concat(F.lit(f"PROGRAM ID  : {spec.program_id}{' ' * 65}REPORT DATE : "), date_text),
+        F.lit(f"BRANCH      : {spec.branch}{' ' * 25}{spec.title}"),
         F.lit(" " * 46 + "=" * 44),
         F.lit(captions),
         F.lit(rules),
@@ -308,16 +316,11 @@ def header_lines(pages: DataFrame, report_date: dt.date, spec: ReportSpec = Repo
     )
 
 
-def report_lines(numbered: DataFrame, report_date: dt.date, spec: ReportSpec = ReportSpec()) -> DataFrame:
+def report_lines(numbered: DataFrame, report_date: dt.date | None, spec: ReportSpec = ReportSpec()) -> DataFrame:
     """The whole report: headers for every page plus the body."""
     # One row per remark group, fixed once so headers and body share it.
     groups = group_pages(group_counts(numbered)).checkpoint(eager=True)
-    # Pages run from 1 to the last total's page with no gaps (1 for an empty
-    # report).  Only that number reaches the driver; the page rows are
-    # generated by a distributed range, never from one group's row.
-    last_page = groups.agg(F.max("total_page")).first()[0] or 1
-    pages = numbered.sparkSession.range(1, last_page + 1).select(F.col("id").alias("page"))
-    return header_lines(pages, report_date, spec).unionByName(body_lines(numbered, groups))
+    return header_lines(report_pages(groups), report_date, spec).unionByName(body_lines(numbered, groups))
 
 
 # ---------------------------------------------------------------- all snapshots
@@ -394,7 +397,7 @@ def feed_counts(df: DataFrame, feed: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _snap(spark: SparkSession, root: str, snap: dt.date | None) -> dt.date:
+def _snap(spark: SparkSession, root: str, snap: dt.date | None) -> dt.date | None:
     return snap if snap is not None else latest_snapshot(spark, root)
 
 
@@ -435,11 +438,12 @@ def run_exception_report(
     out: str | None = None,
 ) -> DataFrame:
     """Write the report as text, ordered by page and line; return its lines.
-    The report date defaults to the snapshot date."""
+    The report date defaults to the snapshot date.  Feeds without any snapshot give a
+    report with the failed tags alone, or the no-records banner."""
     snap = _snap(spark, root, snap)
     numbered = run_consolidate_exceptions(spark, root, snap)
     lines = report_lines(numbered, report_date or snap, spec)
-    out = out or run_dir(spark, f"exception_report_{snap:%d-%m-%Y}")
+    out = out or run_dir(spark, f"exception_report_{snap:%d-%m-%Y}" if snap else "exception_report")
     write_lines(lines, out, ["page", "pos"])
     return lines
 
@@ -477,7 +481,7 @@ def by_branch(not_found: DataFrame, branches: DataFrame) -> DataFrame:
         map_code(F.format_string("%02d", F.col("brstcode")), STATE_CODES).alias("state_code"),
     )
     counts = not_found.groupBy("orgid").agg(
-        F.count(F.lit(1)).alias("staff_rows"), F.count_distinct("staffid").alias("distinct_staff")
+        F.count(F.lit(1)).alias("staff_rows"), F.count_distinct(F.nullif("staffid", F.lit(""))).alias("distinct_staff")
     )
     return counts.join(broadcast_if_small(directory), "orgid", "left").select(
         "orgid", "brnbr", "brabbrv", "brname", "state_code",
@@ -503,7 +507,7 @@ def recurring_staff(not_found: DataFrame, matched: DataFrame) -> DataFrame:
 
     def per_staff(df: DataFrame, feed: str) -> DataFrame:
         return (
-            df.where(F.col("staffid").isNotNull())
+            df.where(F.col("staffid") != "")
             .groupBy("staffid")
             .agg(
                 F.count_distinct("snap_date").alias("snapshots"),
@@ -524,3 +528,39 @@ def run_recurring_exception_staff(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "resign_notfound", columns=["snap_date", "staffid"]),
         read_table(spark, root, "resign_matched", columns=["snap_date", "staffid"]),
     )
+
+
+def month_changes(not_found: DataFrame, matched: DataFrame, snap: dt.date | None) -> DataFrame:
+    """The exceptions (remark and staff id) of a snapshot and the one before it: new, still open
+    or resolved.  ``not_found`` and ``matched`` hold all snapshots; the one before is the
+    latest earlier one in either of them."""
+    named = matched.where(F.col("hrname") != F.col("custname")).select(
+        F.lit(REMARK_NAME_DISCREPANCY).alias("remarks"), "staffid", "snap_date")
+    earlier = not_found.select("snap_date").unionByName(matched.select("snap_date")).where(F.col("snap_date") < date_lit(snap))
+    before = earlier.agg(F.max("snap_date")).first()[0]
+    found = not_found.select("remarks", "staffid", "snap_date").unionByName(named)
+    found = found.where((F.col("snap_date") == date_lit(snap)) | (F.col("snap_date") == date_lit(before))).select(
+        F.trim(F.coalesce("remarks", F.lit(""))).alias("remarks"), F.trim("staffid").alias("staffid"),
+        (F.col("snap_date") == date_lit(snap)).alias("now"))
+    pairs = found.where(F.col("staffid") != "").groupBy("remarks", "staffid").agg(
+        F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("then"))
+    status = F.when(F.col("now") & F.col("then"), "open").when(F.col("now"), "new").otherwise("resolved")
+    return pairs.select("remarks", "staffid", status.alias("status"))
+
+
+def run_exception_month_changes(spark: SparkSession, root: str, snap: dt.date | None = None) -> DataFrame:
+    """Which exceptions of a month are new, still open or resolved since the month before."""
+    snap = _snap(spark, root, snap)
+    return month_changes(
+        read_table(spark, root, "resign_notfound", columns=["snap_date", "remarks", "staffid"]),
+        read_table(spark, root, "resign_matched", columns=["snap_date", "staffid", "hrname", "custname"]), snap)
+
+
+def run_exception_report_headers(
+    spark: SparkSession, root: str, snap: dt.date | None = None, report_date: dt.date | None = None,
+    spec: ReportSpec = ReportSpec(),
+) -> DataFrame:
+    """The six header lines of every page of the exception report."""
+    snap = _snap(spark, root, snap)
+    groups = group_pages(group_counts(run_consolidate_exceptions(spark, root, snap)))
+    return header_lines(report_pages(groups), report_date or snap, spec).drop("kind")

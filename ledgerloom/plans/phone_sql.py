@@ -66,3 +66,11 @@ PHONE_UPDATE_PROFILE = f"""WITH {VALID_DATES}
 SELECT updtyy AS update_year, updsource, count(*) AS records, count(DISTINCT custno) AS customers,
   count(*) FILTER (WHERE NOT ok) AS invalid_dates
 FROM p GROUP BY updtyy, updsource"""
+
+CURRENT_PHONE_NUMBERS = f"""WITH {VALID_DATES}, usable AS (
+  SELECT trim(custno, ' ') AS custno, trim(phonetype, ' ') AS phonetype, trim(phonepac, ' ') AS phone,
+    make_date(updtyy, updtmm, updtdd) AS upddate, updtime
+  FROM p WHERE ok AND trim(phonepac, ' ') <> ''
+)
+SELECT custno, phonetype, phone, upddate FROM usable
+QUALIFY row_number() OVER (PARTITION BY custno, phonetype ORDER BY upddate DESC, updtime DESC NULLS LAST, phone DESC) = 1"""

@@ -31,9 +31,6 @@ PHONE_SCHEMA = StructType(
 
 RESET_PROMPT = "0"
 
-# Days a backfill may cover in one job; the day list is broadcast.
-MAX_BACKFILL_DAYS = 100_000
-
 
 def read_phones(spark: SparkSession, root: str) -> DataFrame:
     """The phone unload with its 21 columns."""
@@ -76,24 +73,29 @@ def latest_update(spark: SparkSession, root: str) -> dt.date:
 def backfill_rows(phones: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """The reset for every batch date from start to end, tagged with the date.
 
-    Each phone row is paired only with the batch dates on its own day and
-    month (an equi-join on (month, day)), never with the whole range."""
+    Each phone row yields its own anniversaries: one date for every later year of
+    the range.  Nothing is joined, and the range can have any length."""
     if end < start:
         raise ValueError("start must not be after end")
-    days = (end - start).days + 1
-    if days > MAX_BACKFILL_DAYS:
-        raise ValueError(f"a backfill covers at most {MAX_BACKFILL_DAYS} days")
-    spark = phones.sparkSession
-    dates = spark.range(days).select(
-        F.date_add(date_lit(start), F.col("id").cast("int")).alias("batch_date")
-    ).select("batch_date", F.month("batch_date").alias("_m"), F.dayofmonth("batch_date").alias("_d"),
-             F.year("batch_date").alias("_y"))
+    first = F.greatest(F.col("updtyy") + 1, F.lit(start.year))
+    years = F.when(first <= end.year, F.sequence(first, F.lit(end.year)))
     valid = phones.where(parts_form_date("updtyy", "updtmm", "updtdd"))
-    joined = valid.join(
-        F.broadcast(dates),
-        (valid["updtmm"] == dates["_m"]) & (valid["updtdd"] == dates["_d"]) & (valid["updtyy"] < dates["_y"]),
+    dated = valid.select("*", F.explode(years).alias("_year")).withColumn(
+        "batch_date", date_from_parts("_year", "updtmm", "updtdd")
     )
-    return joined.select("batch_date", *reset_columns())
+    return dated.where(F.col("batch_date").between(date_lit(start), date_lit(end))).select("batch_date", *reset_columns())
+
+
+def current_numbers(phones: DataFrame) -> DataFrame:
+    """Each customer's current phone number of every phone type: the one with the latest
+    update date, then the greatest update time, then the greatest number.  Records
+    without a number or a real update date don't count."""
+    dated = phones.select(
+        F.trim("custno").alias("custno"), F.trim("phonetype").alias("phonetype"), F.trim("phonepac").alias("phone"),
+        date_from_parts("updtyy", "updtmm", "updtdd").alias("upddate"), "updtime",
+    ).where(F.col("upddate").isNotNull() & (F.col("phone") != ""))
+    latest = F.max(F.struct("upddate", "updtime", "phone")).alias("latest")
+    return dated.groupBy("custno", "phonetype").agg(latest).select("custno", "phonetype", "latest.phone", "latest.upddate")
 
 
 def quarantine(phones: DataFrame) -> DataFrame:
@@ -118,9 +120,10 @@ def write_by_update_day(phones: DataFrame, path: str) -> str:
     layout Spark reads one of 366 partitions instead of scanning the whole
     unload; the year test and the date check then run on that slice only.
     Rows are clustered by customer inside each partition, which is the order
-    the job delivers.  Jobs read the folder like the single-file table."""
+    the job delivers.  A day with many records is spread over several files.
+    Jobs read the folder like the single-file table."""
     (
-        phones.repartition("updtmm", "updtdd")
+        phones.hint("rebalance", F.col("updtmm"), F.col("updtdd"))
         .sortWithinPartitions("updtmm", "updtdd", "custno")
         .write.partitionBy("updtmm", "updtdd")
         .parquet(path)
@@ -178,3 +181,8 @@ def run_phone_date_quarantine(spark: SparkSession, root: str, out: str | None =
 def run_duplicate_phone_records(spark: SparkSession, root: str) -> DataFrame:
     """Phone records the unload repeats, with their number of copies."""
     return duplicates(read_phones(spark, root))
+
+
+def run_current_phone_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's current phone number of every phone type."""
+    return current_numbers(read_phones(spark, root))

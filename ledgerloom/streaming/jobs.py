@@ -1,5 +1,5 @@
 """Streaming jobs: flatten, anniversary reset, exception consolidation and the
-keyed address updates maintained by upsert."""
+keyed address updates kept current per reference."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ledgerloom.functions.dates import date_lit
 from ledgerloom.plans import addresses as A
@@ -15,7 +16,12 @@ from ledgerloom.plans import exceptions as X
 from ledgerloom.plans import master as M
 from ledgerloom.plans import phones as P
 from ledgerloom.session import run_dir
-from ledgerloom.streaming.upsert import KeyedUpsert
+from ledgerloom.sources.staging import staged_output
+
+UPDATE_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in A.UPDATE_COLUMNS]
+    + [StructField("in_master", BooleanType()), StructField("is_update", BooleanType())]
+)
 
 # Files per micro-batch: bounds the work of one batch while keeping the
 # number of batches (each with fixed overhead) reasonable.
@@ -190,31 +196,51 @@ def address_updates_stream(
     out: str,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     trigger: dict | None = None,
-    buckets: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the keyed updates by upsert as extract files arrive.
-
-    Per reference the table keeps the candidate with the smallest (rec_no,
-    slot) seen so far; a batch that brings a smaller one replaces it, and the
-    update rows of the replaced references are recomputed against the
-    master.  See :class:`KeyedUpsert` for the versioned, restartable layout;
-    ``buckets`` defaults to a count sized from the master."""
-    upsert = KeyedUpsert(spark, out, buckets)
-    upsert.prepare_master(M.first_per_addref(M.parse_master(master_lines)))
-    wide = _stream(spark, source, A.EXTRACT_SCHEMA, files_per_trigger)
-    candidates = A.flatten_slots(wide)
+    """Maintain the keyed updates as extract files arrive.
+
+    The stream keeps, per reference, the row with the smallest (rec_no, slot) seen so
+    far.  Each batch compares the references it changed with the master and appends
+    them in a folder of its own, also those that need no update (any more).  Cost
+    follows the batch, not the table.  A batch that is replayed after a stop writes
+    its folder again.  :func:`read_address_updates` gives the current table."""
+    master = f"{out}/master"
+    try:
+        with staged_output(spark, master) as staging:
+            M.first_per_addref(M.parse_master(master_lines)).write.parquet(staging)
+    except FileExistsError:
+        pass  # an earlier run of this stream wrote it
+
+    def append_changed(batch: DataFrame, batch_id: int) -> None:
+        merged = A.merge_with_master(batch, spark.read.parquet(master))
+        rows = merged.select(*A.UPDATE_COLUMNS, "in_master", (~A.same_as_master()).alias("is_update"))
+        rows.write.mode("overwrite").parquet(f"{out}/table/batch={batch_id}")
+
+    first = A.recode_extract(A.flatten_slots(_stream(spark, source, A.EXTRACT_SCHEMA, files_per_trigger)))
     return (
-        candidates.writeStream.queryName(f"updates -> {out}")
+        first.writeStream.queryName(f"updates -> {out}")
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .foreachBatch(upsert.apply_batch)
+        .outputMode("update")
+        .foreachBatch(append_changed)
         .trigger(**(trigger or DRAIN))
         .start()
     )
 
 
+def read_address_updates(spark: SparkSession, out: str) -> DataFrame:
+    """The current updates of :func:`address_updates_stream`: each reference's newest row,
+    without those that need no update.  Write the result elsewhere to compact a table of
+    many batches."""
+    schema = StructType([*UPDATE_SCHEMA.fields, StructField("batch", LongType())])
+    rows = spark.read.schema(schema).parquet(f"{out}/table")
+    fields = [c for c in UPDATE_SCHEMA.fieldNames() if c != "addref"]
+    newest = rows.groupBy("addref").agg(F.max(F.struct("batch", *fields)).alias("newest"))
+    current = newest.select("addref", *[F.col(f"newest.{c}").alias(c) for c in fields])
+    return current.where("is_update").select(*A.UPDATE_COLUMNS, "in_master")
+
+
 def run_address_updates_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Maintain the keyed updates by upsert as extract files arrive; return the current table."""
+    """Maintain the keyed updates as extract files arrive; return the current table."""
     out = out or run_dir(spark, "address_updates_stream")
-    q = address_updates_stream(spark, table_source(root, "acct_extract"), M.read_master(spark, root), out)
-    drain(q)
-    return KeyedUpsert(spark, out).current_updates()
+    drain(address_updates_stream(spark, table_source(root, "acct_extract"), M.read_master(spark, root), out))
+    return read_address_updates(spark, out)

@@ -18,8 +18,33 @@ def test_rerun_after_apply_leaves_only_what_cannot_fit(spark, data_dir, folder):
     applied = U.apply_updates(lines, updates).select("line_no", "line")
     again = A.updates_keyed(flat, M.parse_master(applied))
     left = {r.addref for r in again.collect()}
-    expected = {r.addref for r in updates.where((F.length("town") > 25) | (F.col("addref") == "")).collect()}
-    assert left == expected
+    # A town that is too long is cut, and an update without a state leaves the old one.
+    with_state = M.parse_master(lines).where("statex <> ''").select("addref").distinct()
+    stateless = updates.where("state_code = ''").join(with_state, "addref", "left_semi")
+    cannot = updates.where((F.length("town") > 25) | (F.col("addref") == "")).unionByName(stateless)
+    assert left == {r.addref for r in cannot.collect()}
+
+
+def test_long_lines_keep_their_end_and_old_values_go_as_documented(spark):
+    fields = {f.name: f for f in M.MASTER_LAYOUT.fields}
+
+    def line(addref, end, **values):
+        text = [" "] * 292
+        for name, value in {"addref": addref, **values}.items():
+            f = fields[name]
+            text[f.start - 1 : f.start - 1 + len(value)] = value
+        return "".join(text) + end
+
+    old = dict(city="OLD", statex="JOH", stateid="01", zip="11111", zip2="2222", country="MALAYSIA")
+    lines = spark.createDataFrame([(1, line("00000000001", "THE END", **old)), (2, line("00000000002", "", **old)), (3, "")],
+                                  "line_no long, line string")
+    updates = spark.createDataFrame(
+        [("1", "00000000001", "NEW", "", "11111", "MALAYSIA"), ("2", "00000000002", "NEW", "KED", "33333", "MALAYSIA")],
+        "custno string, addref string, town string, state_code string, postcode string, country string")
+    got = {r.line_no: r for r in U.apply_updates(lines, updates).collect()}
+    assert got[1].line == line("00000000001", "THE END", **{**old, "city": "NEW"})
+    assert got[2].line == line("00000000002", "", **{**old, "city": "NEW", "statex": "KED", "stateid": "02", "zip": "33333", "zip2": ""})
+    assert (got[3].line, got[3].change) == ("", "unchanged")
 
 
 def test_apply_keeps_unrelated_positions_and_numbers_new_lines(spark, data_dir):

@@ -93,9 +93,9 @@ def test_report_has_headers_on_every_page(spark):
     headers = lines.where("kind = 'header'").collect()
     assert sorted({r.page for r in headers}) == [1, 2, 3]
     first = [r.line for r in headers if r.page == 3 and r.pos == 1][0]
-    assert first.endswith("PAGE : 3") and first.index("PAGE") == 72
+    assert first.endswith("PAGE : 3") and first.index("PAGE") == 54
     second = [r.line for r in headers if r.page == 1 and r.pos == 2][0]
-    assert second.endswith("REPORT DATE : 15-03-2024") and second.index("REPORT DATE") == 87
+    assert second.endswith("REPORT DATE : 15-03-2024") and second.index("REPORT DATE") == 79
 
 
 def test_empty_report_is_header_and_banner(spark):

@@ -51,6 +51,9 @@ CASES = [
     (exceptions.run_recurring_exception_staff, exception_sql.RECURRING_EXCEPTION_STAFF),
     (addresses.run_address_update_state_summary, address_sql.UPDATE_STATE_SUMMARY),
     (phones.run_phone_update_profile, phone_sql.PHONE_UPDATE_PROFILE),
+    (phones.run_current_phone_numbers, phone_sql.CURRENT_PHONE_NUMBERS),
+    (exceptions.run_exception_month_changes, exception_sql.EXCEPTION_MONTH_CHANGES),
+    (branches.run_branch_listing_report, branch_sql.BRANCH_LISTING_REPORT),
 ]
 
 
