@@ -30,6 +30,7 @@ JOBS = {
     "address_updates_keyed": addresses.run_address_updates_keyed,
     "address_updates_relational": addresses.run_address_updates_relational,
     "address_updates_keyed_raw": raw_extract.run_address_updates_keyed_raw,
+    "address_updates_from_files": raw_extract.run_address_updates_from_files,
     "decode_extract_records": raw_extract.run_decode_extract_records,
     "raw_record_quarantine": raw_extract.run_raw_record_quarantine,
     "parse_address_master": master.run_parse_address_master,

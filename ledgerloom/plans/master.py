@@ -41,7 +41,7 @@ def read_master(spark: SparkSession, root: str) -> DataFrame:
 def master_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """The daily address file as it arrives (a text file or folder of them):
     (line_no, line), numbered from 1 in file order without a global sort."""
-    return line_numbers(read_lines(spark, path), "line_no", start=1).select("line_no", "line")
+    return line_numbers(read_lines(spark, path, "\n"), "line_no", start=1).select("line_no", "line")
 
 
 def parse_master(lines: DataFrame) -> DataFrame:
