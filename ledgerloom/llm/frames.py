@@ -6,6 +6,7 @@ input column can have any name without meeting one of theirs.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,3 +54,12 @@ def written(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataF
     path = run_dir(spark, name)
     df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the driver has collected the plans that made them, which a driver with
+    much free memory may not do until a long job's disks are full."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
