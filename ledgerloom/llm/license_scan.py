@@ -1,17 +1,17 @@
 """License scan: which licence notices a document carries.
 
-Every line and every paragraph is normalised to lower-case words and compared with licence
-templates by the Dice coefficient of their word bigrams.  A coefficient of ``t`` or more
-bounds the sizes: a text with ``b`` bigrams can only match a template with ``a`` if
-``a * t / (2 - t) <= b <= a * (2 - t) / t``.  Nearly all lines fall outside every
-template's bounds and are never cut into bigrams.
-
-Each document is scanned by itself, so nothing is shuffled.  Every expression is built in;
-nothing runs in Python.
+A text is normalised to lower-case words.  Every passage of it, wherever it starts and ends, is
+compared with licence templates by the Dice coefficient of their word bigrams.  Where passages
+overlap, only the best match counts, so a notice is not also taken for a similar licence.
+
+A match shares so many bigrams with its template that it must have one of a few chosen words.
+Texts without any of these are never cut into bigrams.  Each document is scanned by itself, so
+nothing is shuffled.  Every expression is built in; nothing runs in Python.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
@@ -21,17 +21,50 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.frames import packed, text_or_empty, unpacked
 from ledgerloom.sources.tables import read_table
 
-#: Licence notices by name; a name can have several wordings.
+_GNU = {"GPL": ("General", ("2", "3")), "LGPL": ("Lesser General", ("2.1", "3")), "AGPL": ("Affero General", ("3",))}
+_GNU_DATES = {"GPL-2.0": "June 1991", "GPL-3.0": "29 June 2007", "LGPL-2.1": "February 1999", "LGPL-3.0": "29 June 2007", "AGPL-3.0": "19 November 2007"}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _gnu_templates() -> dict[str, list[str]]:
+    """Short notices, the notice of source files, and the title of the full text."""
+    out = {}
+    for short, (kind, versions) in _GNU.items():
+        for v in versions:
+            name = f"{short}-{v if '.' in v else v + '.0'}"
+            out[name] = [
+                f"licensed under the GNU {kind} Public License, version {v}.", f"licensed under the GNU {kind} Public License v{v}.",
+                f"Licensed under the {short}v{v} license.",
+                f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the "
+                f"Free Software Foundation, either version {v} of the License, or (at your option) any later version.",
+                f"GNU {kind} Public License Version {v}, {_GNU_DATES[name]}"]
+    return out
+
+
+#: Licence notices by name; a name can have several wordings.  Full texts are known by their
+#: title or a passage that only they have.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    **{f"CC-{short}-{v}": [f"Licensed under CC {short} {v}.", f"This work is licensed under a Creative Commons {name} {v} {kind} License."]
+       for short, name in _CC.items() for v, kind in (("3.0", "Unported"), ("4.0", "International"))},
+    "CC0-1.0": ["Licensed under CC0 1.0.", "CC0 1.0 Universal", "released under the Creative Commons Zero license"],
+    **_gnu_templates(),
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0.", "Mozilla Public License Version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        "may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "BSD": ["Released under the BSD License.", "Redistribution and use in source and binary forms, with or without modification, are "
+            "permitted provided that the following conditions are met"],
+    "ISC": ["Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -45,21 +78,46 @@ TEMPLATES = {
 #: Smallest Dice coefficient of a match.
 SIMILARITY = 0.8
 
+#: Words that are too common to search by.
+_COMMON = {"under", "with", "this", "that", "from", "which", "used", "only", "work", "terms", "version", "public", "general", "without"}
+
 
 def template_bigrams(text: str) -> list[str]:
-    """The word bigrams of a template, each with its number among equal ones."""
+    """The distinct word bigrams of a template."""
     words = re.sub(r"[\W_]+", " ", text.lower()).split()
-    grams = [f"{a} {b}" for a, b in zip(words, words[1:])]
-    return [f"{g} {grams[:i].count(g)}" for i, g in enumerate(grams)]
+    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+
+
+def needed_bigrams(n: int, similarity: float) -> int:
+    """How many of a template's ``n`` bigrams every match has."""
+    return max(1, math.ceil(n * similarity / (2 - similarity) - 1e-9))
+
+
+def telling_words(grams: Sequence[str], similarity: float) -> set[str]:
+    """Words of which every match of the template has at least one: one word for each of more
+    bigrams than a match can lack."""
+    rank = lambda w: (w in _COMMON, -len(w))
+    chosen = sorted((min(g.split(), key=rank) for g in grams), key=rank)
+    return set(chosen[: len(grams) - needed_bigrams(len(grams), similarity) + 1])
+
+
+def _passages(t: Column, grams: Column, similarity: float) -> Column:
+    """For each place where a match of template ``t`` can start, the best one."""
+    n = F.size(t["grams"])
+    hits = F.filter(F.transform(grams, lambda g, i: F.struct(i.alias("at"), g.alias("gram"))), lambda x: F.array_contains(t["grams"], x["gram"]))
 
+    def from_hit(hits: Column, p: Column, x: Column) -> Column:
+        def until(q: Column, y: Column) -> Column:
+            others = q["at"] - p["at"] - y
+            shared = F.size(F.array_distinct(F.transform(F.slice(hits, x + 1, y + 1), lambda h: h["gram"])))
+            dice = lambda k: 2.0 * k / (n + k + others)
+            return F.when(dice(F.least(y + 1, n)) >= similarity, F.struct(
+                dice(shared).alias("similarity"), shared.alias("shared"), (-p["at"]).alias("start"), (-q["at"]).alias("end"), t["license"].alias("license")))
+        # Repeats of shared bigrams make a passage longer but no better.
+        return F.array_max(F.transform(F.slice(hits, x + 1, 2 * n), until))
 
-def _bigrams(unit: Column) -> Column:
-    """The same for a normalised line."""
-    words = F.split(unit, " ")
-    grams = F.transform(F.array(words), lambda ws: F.transform(
-        F.slice(ws, F.lit(1), F.size(ws) - 1), lambda w, i: F.concat_ws(" ", w, F.get(ws, i + 1))))
-    return F.get(F.transform(grams, lambda gs: F.transform(gs, lambda g, i: F.concat_ws(
-        " ", g, F.size(F.filter(F.slice(gs, F.lit(1), i), lambda x: x == g)).cast("string")))), F.lit(0))
+    found = F.flatten(F.transform(F.array(hits), lambda hs: F.transform(hs, lambda p, x: from_hit(hs, p, x))))
+    return F.filter(found, lambda m: m["similarity"] >= similarity)
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, similarity: float = SIMILARITY,
@@ -72,39 +130,26 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     - An empty table gives an empty result.
     - Input columns keep their names and values; one called ``licenses`` gives way."""
     forms = [(name, grams) for name, texts in sorted(templates.items()) for t in texts if (grams := template_bigrams(t))]
-    low, high = similarity / (2 - similarity), (2 - similarity) / similarity
-    known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, grams)).alias("grams")) for name, grams in forms])
-    bounds = sorted({(len(g) * low, len(g) * high) for _, g in forms})
-
-    def possible(unit: Column) -> Column:
-        """Whether any template's size bounds admit the line; it has a bigram for each space."""
-        size = F.length(unit) - F.length(F.replace(unit, F.lit(" "), F.lit("")))
-        spans: list[list[float]] = []
-        for a, b in bounds:  # joined where they overlap
-            if spans and a <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], b)
-            else:
-                spans.append([a, b])
-        hit = F.lit(False)
-        for a, b in spans:
-            hit = hit | size.between(F.lit(a), F.lit(b))
-        return hit
+    known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, grams)).alias("grams"),
+                               F.lit(needed_bigrams(len(grams), similarity)).alias("needed")) for name, grams in forms])
+    telling = F.array(*map(F.lit, sorted(set().union(*(telling_words(g, similarity) for _, g in forms)))))
 
     df = packed(docs, keep, text=text_or_empty(text_col))
-    df = df.select("row", F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ").alias("clean"))
-    paragraphs = F.transform(F.split("clean", "\n ?\n"), lambda p: F.regexp_replace(p, "[ \n]+", " "))
-    df = df.select("row", F.concat(F.split("clean", "\n"), paragraphs).alias("units"))
-    units = F.array_distinct(F.filter(F.transform("units", lambda u: F.trim(u)), possible))
-    df = df.select("row", F.transform(units, _bigrams).alias("units"))
-
-    def matches(grams: Column) -> Column:
-        fitting = F.filter(known, lambda t: F.size(grams).between(F.size(t["grams"]) * low, F.size(t["grams"]) * high))
-        return F.transform(fitting, lambda t: F.struct(t["license"].alias("license"), (
-            2.0 * F.size(F.array_intersect(t["grams"], grams)) / (F.size(t["grams"]) + F.size(grams))).alias("similarity")))
-
-    df = df.select("row", F.filter(F.flatten(F.transform("units", matches)), lambda m: m["similarity"] >= similarity).alias("found"))
+    df = df.select("row", F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ").alias("words"))
+    df = df.select("row", F.when(F.arrays_overlap("words", telling), F.col("words")).otherwise(F.array().cast("array<string>")).alias("words"))
+    df = df.select("row", F.transform(F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(0))), lambda w, i: F.concat_ws(
+        " ", w, F.get("words", i + 1))).alias("grams"))
+    fitting = F.when(F.size("grams") > 0, F.filter(known, lambda t: F.size(F.array_intersect(t["grams"], F.col("grams"))) >= t["needed"]))
+    df = df.select("row", "grams", fitting.alias("fitting"))
+    found = F.flatten(F.transform("fitting", lambda t: _passages(t, F.col("grams"), similarity)))
+    df = df.select("row", F.sort_array(F.coalesce(found, F.slice(F.array(F.struct(
+        F.lit(0.0).alias("similarity"), F.lit(0).alias("shared"), F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("license"))), 1, 0)),
+        asc=False).alias("found"))
+    # Best first; what overlaps a better match is no match of its own.  Places are negative, so that earlier ones sort first.
+    kept = F.aggregate("found", F.slice("found", 1, 0), lambda kept, m: F.when(
+        F.exists(kept, lambda k: (k["start"] >= m["end"]) & (m["start"] >= k["end"])), kept).otherwise(F.concat(kept, F.array(m))))
+    df = df.select("row", F.array_sort(F.transform(kept, lambda m: F.struct(m["license"].alias("license"), m["similarity"].alias("similarity")))).alias("found"))
     # Sorted by name, then coefficient: the last of each name is its best.
-    df = df.select("row", F.array_sort(F.array_distinct("found")).alias("found"))
     best = F.filter("found", lambda m, i: F.coalesce(F.get("found", i + 1)["license"] != m["license"], F.lit(True)))
     return unpacked(df.select("row", best.alias("licenses")), "licenses")
 

@@ -1,21 +1,36 @@
-"""Licence scan against a plain comparison of every line with every template."""
+"""Licence scan against a plain comparison of every passage with every template."""
 
 import re
-from collections import Counter
 
 from ledgerloom.llm.license_scan import SIMILARITY, TEMPLATES, scan_licenses
 
 
-def dice(a, b):
-    words = [re.sub(r"[\W_]+", " ", x.lower()).split() for x in (a, b)]
-    x, y = (Counter(zip(w, w[1:])) for w in words)
-    return 2 * sum((x & y).values()) / max(1, sum(x.values()) + sum(y.values()))
+def bigrams(text):
+    words = re.sub(r"[\W_]+", " ", (text or "").lower()).split()
+    return list(zip(words, words[1:]))
 
 
 def expected(text):
-    units = (text or "").split("\n") + re.split(r"\n\s*\n", text or "")
-    best = {name: max(dice(u, t) for u in units for t in ts) for name, ts in TEMPLATES.items()}
-    return [(n, round(v, 9)) for n, v in sorted(best.items()) if v >= SIMILARITY]
+    grams, found = bigrams(text), []
+    for name, wordings in TEMPLATES.items():
+        for known in map(set, map(bigrams, wordings)):
+            if not known & set(grams):
+                continue
+            for start in range(len(grams)):
+                shared, others = set(), 0
+                for end in range(start, min(start + 3 * len(known), len(grams))):
+                    if grams[end] in known:
+                        shared.add(grams[end])
+                    else:
+                        others += 1
+                    if (dice := 2 * len(shared) / (len(known) + len(shared) + others)) >= SIMILARITY:
+                        found.append((dice, len(shared), -start, -end, name))
+    kept = []
+    for m in sorted(found, reverse=True):
+        if all(m[2] < k[3] or k[2] < m[3] for k in kept):
+            kept.append(m)
+    best = {m[4]: round(m[0], 9) for m in reversed(kept)}
+    return sorted(best.items())
 
 
 def test_matches_plain_comparison(spark):
@@ -33,3 +48,18 @@ def test_matches_plain_comparison(spark):
     assert got == {i: expected(t) for i, t in enumerate(texts)}
     assert got[0] and got[3] and not got[5]
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+def test_notices_inside_longer_text(spark):
+    cases = {
+        "This file is released under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme. All rights reserved.": ["All rights reserved"],
+        "word " * 300 + "Licensed under CC BY 4.0. " + "word " * 300: ["CC-BY-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Licensed under the Mozilla Public License, version 2.0.": ["MPL-2.0"],
+        "Rights were reserved under the terms of a license.": [],
+    }
+    df = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.text: [m.license for m in r.licenses] for r in scan_licenses(df).collect()}
+    assert got == cases
