@@ -6,8 +6,8 @@ input column can have any name without meeting one of theirs.
 
 from __future__ import annotations
 
-import gc
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +47,44 @@ def words_of(text: Column) -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SEPARATOR_PATTERN))
 
 
+def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write a table and let Spark delete the shuffle files of its plan at once: nothing reads them again."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, None)
+    conf.set(setting, "true")
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.unset(setting) if before is None else conf.set(setting, before)
+
+
 def written(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``df`` written once under the shared folder and read back.  It is then not
     computed again, and losing an executor loses nothing of it."""
-    spark: SparkSession = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
-
-    It does so once the driver has collected the plans that made them, which a driver with
-    much free memory may not do until a long job's disks are full."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    path = run_dir(df.sparkSession, name)
+    _write(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[tuple[Callable[[DataFrame, str], DataFrame], Callable[[DataFrame], None]]]:
+    """Two functions: one like :func:`written`, and one that deletes a table the first has made.  What is left is
+    deleted at the end, so write the result with :func:`written` before."""
+    paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path = run_dir(spark, name)
+        _write(df, path, ())
+        table = spark.read.schema(df.schema).parquet(path)
+        paths[id(table)] = table, path
+        return table
+
+    def delete(table: DataFrame) -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(paths.pop(id(table))[1])
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    try:
+        yield write, delete
+    finally:
+        for table, _ in list(paths.values()):
+            delete(table)
