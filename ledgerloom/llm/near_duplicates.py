@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.llm.frames import packed, text_or_empty, unpacked, written
 from ledgerloom.operators.components import connected_groups
@@ -62,8 +63,7 @@ def with_simhash(df: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
             bits = pa.array([simhash(t, shingle) for t in batch.column("text").to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, bits], [*batch.schema.names, "bits"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInArrow(compute, f"{fields}, bits long")
+    return df.mapInArrow(compute, StructType([*df.schema.fields]).add("bits", "long"))
 
 
 def ones_code(bits: Column) -> Column:

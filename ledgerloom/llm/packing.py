@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -54,12 +55,16 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: White space this long overflows the stack of tiktoken's pattern matcher.
+LONG_SPACE = re.compile(r"\s{50000}")
+
+
 class Encoder:
     """Token ids of texts by a tokenizer file, as little-endian unsigned 32-bit numbers.
 
     Byte-level vocabularies whose ids follow the order of their merges, the usual kind,
     run in tiktoken, which gives the same ids several times faster.  All others run in
-    tokenizers."""
+    tokenizers, and so do texts with very long white space."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -84,7 +89,7 @@ class Encoder:
         return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def __call__(self, text: str) -> bytes:
-        if not self._ranked:
+        if not self._ranked or (len(text) >= 50_000 and LONG_SPACE.search(text)):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         elif any(s in text for s in self._special):
             ids = self._ranked.encode(text, allowed_special="all")

@@ -27,6 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.llm.frames import packed, text_or_empty, unpacked, written
 from ledgerloom.sources.tables import read_table
@@ -200,8 +201,8 @@ def _without_spans(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept)],
                                              ["row", "n_words", "n_removed", "kept_text"])
 
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.select("row", "text", "spans").mapInArrow(remove, f"row {kind}, n_words long, n_removed long, kept_text string")
+    schema = StructType([rows.schema["row"]]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    return rows.select("row", "text", "spans").mapInArrow(remove, schema)
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS, max_group: int = MAX_GROUP,

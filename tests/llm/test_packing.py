@@ -68,3 +68,13 @@ def test_prompts_repeated_rows_and_empty_table(spark):
     assert len({(r.sequence_id, r.offset) for r in got}) == len(got) and {r.doc_id for r in got} == {None}
     assert sum(r.length for r in got) == 3 * got[0].doc_tokens
     assert pack_documents(df.limit(0), PATH).count() == 0
+
+
+def test_very_long_white_space(spark):
+    """Packed like any other text, with the ids of the tokenizers library."""
+    tokenizer = Tokenizer.from_file(PATH)
+    rows = [(1, " " * 2_000_000), (2, "a" + "\n" * 2_000_000 + "b"), (3, " \t" * 500_000)]
+    got = pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(1), PATH).orderBy("doc_id", "start").collect()
+    for i, text in rows:
+        ids = [x for r in got if r.doc_id == i for x in np.frombuffer(r.ids, "<u4").tolist()]
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
