@@ -24,6 +24,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from ledgerloom.functions.codes import STATE_CODES, map_code
 from ledgerloom.functions.dates import date_lit, format_date
 from ledgerloom.functions.text import blank_if_null, pad_right, spaces
+from ledgerloom.operators.paging import place_on_pages
 from ledgerloom.operators.reshape import align_schema, union_feeds
 from ledgerloom.operators.sequence import number_rows
 from ledgerloom.operators.sizing import broadcast_if_small
@@ -71,6 +72,7 @@ DETAIL_WIDTHS = [
 ]
 CONTINUATION_INDENT = 27
 CONTINUATION_WIDTH = 40
+WRAP_INDENT = 26
 
 # The banner printed on an empty report, 44 columns in.
 BANNER = [
@@ -224,12 +226,12 @@ def totals_table(numbered: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- report lines
 
 
-def _detail_line() -> Column:
-    return F.concat(*[pad_right(blank_if_null(c), w) for c, w in DETAIL_WIDTHS])
+def _detail_line(hrname: Column | str = "hrname") -> Column:
+    return F.concat(*[pad_right(blank_if_null(hrname if c == "hrname" else c), w) for c, w in DETAIL_WIDTHS])
 
 
-def _continuation_line() -> Column:
-    return F.concat(spaces(CONTINUATION_INDENT), pad_right(blank_if_null("custname"), CONTINUATION_WIDTH))
+def _continuation_line(custname: Column | str = "custname") -> Column:
+    return F.concat(spaces(CONTINUATION_INDENT), pad_right(blank_if_null(custname), CONTINUATION_WIDTH))
 
 
 def body_lines(numbered: DataFrame, groups: DataFrame | None = None) -> DataFrame:
@@ -253,6 +255,12 @@ def body_lines(numbered: DataFrame, groups: DataFrame | None = None) -> DataFram
     records = placed.select("page", F.inline(lines))
 
     start = F.lit(FIRST_BODY_LINE) + (F.col("records") % F.col("per_page")) * F.col("height")
+    return records.unionByName(_total_lines(groups, start)).unionByName(_banner_lines(numbered)).select(
+        F.col("page").cast("bigint"), F.col("pos").cast("bigint"), "kind", "line")
+
+
+def _total_lines(groups: DataFrame, start: Column) -> DataFrame:
+    """The count after each group, from the line ``start`` of its ``total_page``."""
     total_text = F.concat(F.lit("TOTAL RECORDS = "), F.col("records").cast("string"))
     total_parts = F.array_compact(
         F.array(
@@ -264,8 +272,11 @@ def body_lines(numbered: DataFrame, groups: DataFrame | None = None) -> DataFram
             ),
         )
     )
-    totals = groups.select(F.col("total_page").alias("page"), F.inline(total_parts))
+    return groups.select(F.col("total_page").alias("page"), F.inline(total_parts))
+
 
+def _banner_lines(numbered: DataFrame) -> DataFrame:
+    """The no-records banner if there are none."""
     empty = numbered.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0)
     banner_rows = F.array(
         *[
@@ -273,14 +284,50 @@ def body_lines(numbered: DataFrame, groups: DataFrame | None = None) -> DataFram
             for i, text in enumerate(BANNER)
         ]
     )
-    banner = empty.select(F.lit(1).alias("page"), F.inline(banner_rows)).select(
+    return empty.select(F.lit(1).alias("page"), F.inline(banner_rows)).select(
         "page", "pos", F.lit("banner").alias("kind"), "line"
     )
-    return (
-        records.unionByName(totals)
-        .unionByName(banner)
-        .select(F.col("page").cast("bigint"), F.col("pos").cast("bigint"), "kind", "line")
-    )
+
+
+def _name_pieces(name: str) -> Column:
+    """A name cut to the width of its column; a missing one is one empty piece."""
+    text = blank_if_null(name)
+    last = F.floor(F.greatest(F.length(text) - 1, F.lit(0)) / CONTINUATION_WIDTH).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(text, i * CONTINUATION_WIDTH + 1, F.lit(CONTINUATION_WIDTH)))
+
+
+def wrapped_lines(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of :func:`body_lines` with long names wrapped, and the groups with the page of each total.
+
+    Wrapped records differ in height, so their pages follow from all records before them
+    (see ``operators.paging``)."""
+    def line(kind: str, text: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), text.alias("line"))
+
+    hr = _name_pieces("hrname")
+    more = F.transform(F.slice(hr, F.lit(2), F.size(hr)), lambda piece: line("wrap", F.concat(spaces(WRAP_INDENT), piece)))
+    customer = F.when(record_height(F.col("remarks")) == 2, F.transform(
+        _name_pieces("custname"), lambda piece: line("continuation", _continuation_line(piece))))
+    lines = F.concat(F.array(line("detail", _detail_line(F.get(hr, F.lit(0))))), more, F.coalesce(customer, F.slice(more, 1, 0)))
+
+    counts = group_counts(numbered).checkpoint()
+    g = broadcast_if_small(counts.withColumnRenamed("remarks", "g_remarks"))
+    records = numbered.join(g, numbered["remarks"].eqNullSafe(g["g_remarks"])).select(
+        F.col("first_seq").alias("group"), (F.col("seq") - F.col("first_seq")).alias("rank"), lines.alias("record"))
+    placed, ends = place_on_pages(records.withColumn("height", F.size("record")), LINE_BUDGET)
+
+    # One row per remark group.
+    before = Window.orderBy("first_seq").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy("first_seq").rowsBetween(1, Window.unboundedFollowing)
+    groups = counts.join(ends, F.col("first_seq") == F.col("group")).select(
+        "group", "records", "used", F.coalesce(F.sum(F.col("pages") + 1).over(before), F.lit(0)).alias("offset"),
+        (F.count(F.lit(1)).over(after) == 0).alias("is_last"), "pages")
+    groups = groups.withColumn("total_page", F.col("offset") + F.col("pages") + 1).drop("pages").checkpoint()
+    placed = placed.join(broadcast_if_small(groups.select("group", "offset")), "group").select(
+        (F.col("offset") + F.col("pages") + 1).alias("page"), "used", F.posexplode("record").alias("place", "text"))
+    body = placed.select("page", (F.lit(FIRST_BODY_LINE) + F.col("used") + F.col("place")).alias("pos"), "text.kind", "text.line")
+    body = body.unionByName(_total_lines(groups, F.lit(FIRST_BODY_LINE) + F.col("used"))).unionByName(_banner_lines(numbered))
+    return body.select(F.col("page").cast("bigint"), F.col("pos").cast("bigint"), "kind", "line"), groups
 
 
 def report_pages(groups: DataFrame) -> DataFrame:
@@ -448,6 +495,24 @@ def run_exception_report(
     return lines
 
 
+def run_exception_report_wrapped(
+    spark: SparkSession,
+    root: str,
+    snap: dt.date | None = None,
+    report_date: dt.date | None = None,
+    spec: ReportSpec = ReportSpec(),
+    out: str | None = None,
+) -> DataFrame:
+    """Write the report with long names wrapped instead of overflowing their column; return every line
+    but the page headers."""
+    snap = _snap(spark, root, snap)
+    body, groups = wrapped_lines(run_consolidate_exceptions(spark, root, snap))
+    body = body.checkpoint()
+    out = out or run_dir(spark, "exception_report_wrapped")
+    write_lines(header_lines(report_pages(groups), report_date or snap, spec).unionByName(body), out, ["page", "pos"])
+    return body
+
+
 def run_exception_totals_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Group totals for every monthly snapshot in one job."""
     not_found = read_table(spark, root, "resign_notfound")
