@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import text_or_empty, written
+from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.session import run_dir
 from ledgerloom.sources.tables import read_table
 
@@ -78,7 +79,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     payload = text_or_empty(html_col).cast("binary")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
-    first = rows.where(F.length("payload") >= least_revisit_bytes).groupBy("sha1").agg(F.min("id").alias("first"))
+    first = rows.where(F.length("payload") >= least_revisit_bytes).groupBy("sha1").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    # Only payloads that repeat matter.  While these are few, the pages stay where they are, however many share one.
+    first = broadcast_if_small(written(first.where("n > 1").drop("n"), "repeated-payloads"))
     rows = rows.join(first, "sha1", "left").select(
         "id", "url", "payload", F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to"))
 
@@ -139,10 +142,12 @@ def records_of_range(file: pa.NativeFile, start: int, end: int) -> Iterator[byte
 
 
 def parsed(data: bytes) -> tuple:
-    """record_id, record_type, target_uri, refers_to, payload_digest, payload_bytes and payload."""
+    """record_id, record_type, target_uri, refers_to, payload_digest, payload_bytes and payload.  Records of
+    HTTP messages begin with an HTTP header, which is no part of the payload; all others are payload as a whole."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])}
-    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    block = rest[: int(fields["content-length"])]
+    http, _, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").lower().startswith("application/http") else (b"", b"", block)
     kind, stated = fields["warc-type"], re.search(rb"(?i)content-length: *(\d+)", http)
     whole = kind != "revisit"
     return (fields["warc-record-id"], kind, fields.get("warc-target-uri"), fields.get("warc-refers-to"),

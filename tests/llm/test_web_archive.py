@@ -8,7 +8,7 @@ import os
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm.web_archive import read_archives, record, records_of_range, write_archives
+from ledgerloom.llm.web_archive import parsed, read_archives, record, records_of_range, write_archives
 
 PAGES = [(1, "http://a.example/x y\n", "<p>one</p>"), (2, None, None), (3, "http://b.example", "<p>one</p>"), (4, "u", ""),
          (5, "u", "é" * 70_000), (6, "u", "<p>two\r\n\r\nWARC/1.1</p>"), (7, "u", "<p>one</p>")] + [
@@ -51,3 +51,28 @@ def test_small_payloads_and_empty_table(spark, scratch):
     assert sorted((r.record_id, r.record_type) for r in got) == [
         ("<urn:page:1>", "response"), ("<urn:page:2>", "response"), ("<urn:page:3>", "response"), ("<urn:page:>", "revisit")]
     assert read_archives(write_archives(df.limit(0), os.path.join(scratch, "b"))).count() == 0
+
+
+def test_records_of_all_types():
+    """Only HTTP messages have a header before their payload."""
+    def one(kind, content_type, block):
+        head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:1>\r\n{content_type}Content-Length: {len(block)}\r\n\r\n"
+        return parsed(head.encode() + block + b"\r\n\r\n")
+
+    info = b"software: test\r\nformat: WARC\r\n\r\nmore"
+    http = b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n"
+    for kind, content_type, block, payload in (
+            ("warcinfo", "Content-Type: application/warc-fields\r\n", info, info), ("resource", "Content-Type: text/html\r\n", b"<p>\r\n\r\n</p>", b"<p>\r\n\r\n</p>"),
+            ("metadata", "", b"a: b", b"a: b"), ("request", "Content-Type: application/http; msgtype=request\r\n", http, b""),
+            ("response", "Content-Type: application/http\r\n", b"HTTP/1.1 200 OK\r\n\r\nbody", b"body")):
+        got = one(kind, content_type, block)
+        assert (got[1], got[5], got[6]) == (kind, len(payload), payload)
+
+
+def test_one_payload_on_most_pages(spark, scratch):
+    """Each partition writes its own pages; those with the common payload don't meet in one."""
+    df = spark.range(0, 4000, 1, 8).selectExpr("id page_id", "'u' url", "if(id % 10 = 0, string(id), 'same') html")
+    files = write_archives(df, os.path.join(scratch, "a"))
+    assert sorted(r.records for r in files.collect()) == [500] * 8
+    got = read_archives(files)
+    assert got.where("record_type = 'revisit'").count() == 3599 and got.where("refers_to = '<urn:page:1>'").count() == 3599
