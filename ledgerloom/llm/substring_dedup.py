@@ -1,17 +1,15 @@
-"""Substring de-duplication with prefix-partitioned suffix trees.
+"""Substring de-duplication: passages of the corpus that occur more than once.
 
-A suffix is the text from one word on.  A passage of ``min_words`` or more repeats if two
-suffixes start with the same ``min_words`` words, that is, if they meet in an internal
-node of the corpus's suffix tree at that depth.  The tree is built in parts:
+A passage repeats if two suffixes, the texts from one word on, start with the same ``min_words``
+words.  Such suffixes are brought together and compared in parts:
 
 1. Each window of ``min_words`` words has an anchor: the phrase of a few words in it with
    the smallest hash.  Equal windows have equal anchors, and neighbouring windows mostly share
    theirs, so the suffixes around an anchor travel together as one stretch of text.
 2. A suffix whose anchor occurs once in the corpus cannot repeat and is left out.
-3. The anchor is the prefix by which suffixes are dealt into groups.  Where too many share
-   one, the prefix grows to the whole window; such a group is a deep node by itself.
-4. In each group, sorting the suffixes gives the leaves of its tree in order, and
-   neighbours that agree to the full depth hang from one deep node: they repeat.
+3. Suffixes are grouped by anchor.  Where too many share one, they are grouped by their whole
+   window instead.
+4. In each group the suffixes are sorted.  Neighbours that start with the same window repeat.
 
 Runs of repeated windows are the maximal repeats.  Groups are read as a sorted stream in
 pieces of bounded size, whatever the number of copies of a passage.
