@@ -10,7 +10,7 @@ import random
 from collections.abc import Iterator
 
 #: Starts every text that belongs to the article.
-MARK = ""
+MARK = "\ue000"
 
 #: The parts of a page around its article: the tags, the class names and the words that they often have.
 AROUND = {
