@@ -14,6 +14,8 @@ Two comparison policies are provided:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -91,14 +93,15 @@ def _text(c: str) -> Column:
 # ---------------------------------------------------------------- flattening
 
 
-def flatten_slots(wide: DataFrame) -> DataFrame:
-    """One row per record and occupied slot (custno not blank after trimming).
+def flatten_slots(wide: DataFrame, keep: Sequence[str] = ("rec_no",)) -> DataFrame:
+    """One row per record and occupied slot (custno not blank after trimming), with
+    the record's columns ``keep``.
 
     Text is trimmed with NULL as ''; addref becomes the 11-digit text key, ''
     when missing.  An empty slot does not hide later ones."""
-    slots = unpivot_slots(wide, SLOT_FIELDS, SLOTS, keep=["rec_no"])
+    slots = unpivot_slots(wide, SLOT_FIELDS, SLOTS, keep=list(keep))
     return slots.where(F.trim("custno") != "").select(
-        "rec_no",
+        *keep,
         "slot",
         _text("custno").alias("custno"),
         _text("town").alias("town"),
@@ -375,7 +378,7 @@ def updates_history(daily: DataFrame, parsed_master: DataFrame) -> DataFrame:
     After a run that holds a reference, the master has that run's address, cut to the
     fields' widths, whether or not it was an update.  So a run compares with the last
     earlier day that has the reference, and only the first one with the master itself."""
-    flat = flatten_slots(daily).join(daily.select("rec_no", "run_date"), "rec_no")
+    flat = flatten_slots(daily, keep=["rec_no", "run_date"])
     kept = flat.where(~F.col("state_id").isin(EXCLUDED_STATE_ID, ""))
     kept = kept.withColumn("state_code", map_code("state_id", STATE_CODES, "")).withColumn("country", F.lit(HOME_COUNTRY))
     values = ["custno", "town", "postcode", "state_code", "country"]
