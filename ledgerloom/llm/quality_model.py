@@ -6,30 +6,31 @@ the weights come from logistic loss on feature differences of labelled pairs.  T
 threshold is a quantile of the training worths: as large a share lies below it as the labels
 call bad.  Scores are scaled so that the threshold always is :data:`THRESHOLD`.
 
-Features of all documents are computed in Spark and written once.  Only the training
-sample, of a fixed size, comes to the driver.
+Features of all documents are computed in Spark and written once.  Every labelled document takes part in
+the pairs and in the threshold; only sums over the pairs come to the driver.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from ledgerloom.llm.frames import packed, text_or_empty, unpacked, written
+from ledgerloom.operators.sequence import number_rows
 from ledgerloom.sources.tables import read_table
 
 #: Documents that score this or more are predicted to be good.
 THRESHOLD = 0.3
 
-#: The training sample: so many labelled documents of each label at most, and so many pairs.
-MAX_PER_LABEL = 10_000
+#: With few labelled documents, each is compared with several others, until there are so many pairs.
 PAIRS = 100_000
 
 FEATURES = ("capitals", "digits", "sentence_signs", "other_signs", "bars", "exclamations", "non_ascii", "spaces", "line_breaks",
@@ -71,34 +72,66 @@ def expanded(x: np.ndarray) -> np.ndarray:
     return np.hstack([x, np.sqrt(np.abs(x))])
 
 
-def fit_preferences(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3, seed: int = 7) -> dict:
-    """Weights that make good examples worth more than bad ones, and the scale of the scores.
+def summed(rows: DataFrame, totals: Callable[..., np.ndarray]) -> np.ndarray:
+    """The sum of ``totals`` over all rows; it gets each column of features as a matrix."""
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(totals(*(np.array(c.to_pylist(), float).reshape(-1, len(FEATURES)) for c in batch.columns)) for batch in batches if batch.num_rows)
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["at", "value"])
+
+    return np.array([r[1] for r in sorted(rows.mapInArrow(compute, "at int, value double").groupBy("at").agg(F.sum("value")).collect())])
+
+
+def preference_pairs(train: DataFrame, n_good: int, n_bad: int, pairs: int = PAIRS) -> DataFrame:
+    """Features of a ``good`` and a ``bad`` document in each row.  Every row of ``train`` (``id``, ``features``, ``label``) is in a pair."""
+    rows = number_rows(train.select("id", "features", "label"), ["label", F.xxhash64("id"), "id"], "place", 0)
+    good = rows.where("label = 1").select((F.col("place") - n_bad).alias("place"), F.col("features").alias("good"))
+    bad = rows.where("label = 0").select("place", F.col("features").alias("bad"))
+    many, few, n_many, n_few = (good, bad, n_good, n_bad) if n_good > n_bad else (bad, good, n_bad, n_good)
+    turns = min(-(-pairs // n_many), n_few)
+    many = many.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))).withColumn("place", (F.col("place") + F.col("turn")) % n_few)
+    return many.join(few, "place").select("good", "bad")
 
-    Without examples of both kinds there is nothing to prefer: all documents then score 0.5."""
+
+def fit_preferences(train: DataFrame, penalty: float = 1e-3) -> dict:
+    """Weights that make good documents worth more than bad ones, and the scale of the scores.
+
+    Without documents of both kinds there is nothing to prefer: all documents then score 0.5."""
     width = 2 * len(FEATURES)
-    if not len(good) or not len(bad):
+    counts = dict(train.groupBy(F.col("label").cast("int")).count().collect())
+    n_good, n_bad = counts.get(1, 0), counts.get(0, 0)
+    if not n_good or not n_bad:
         return {"mean": np.zeros(width), "weights": np.zeros(width), "cut": 0.0, "slope": 0.0, "at_cut": 0.0}
-    good, bad = expanded(good), expanded(bad)
-    both = np.vstack([good, bad])
-    mean, spread = both.mean(0), both.std(0) + 1e-6
-    rng = np.random.default_rng(seed)
-    d = (good[rng.integers(0, len(good), pairs)] - bad[rng.integers(0, len(bad), pairs)]) / spread
+    n = n_good + n_bad
+    mean = summed(train.select("features"), lambda x: expanded(x).sum(0)) / n
+    spread = np.sqrt(summed(train.select("features"), lambda x: ((expanded(x) - mean) ** 2).sum(0)) / n) + 1e-6
+    pairs = written(preference_pairs(train, n_good, n_bad), "preference-pairs")
     w = np.zeros(width)
-    for _ in range(30):  # Newton steps on the mean logistic loss
+
+    def slope_and_bend(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        d = (expanded(good) - expanded(bad)) / spread
         p = 1 / (1 + np.exp(np.clip(d @ w, -30, 30)))
-        slope = penalty * w - d.T @ p / pairs
-        bend = (d * (p * (1 - p))[:, None]).T @ d / pairs + penalty * np.eye(width)
+        return np.concatenate([[len(d)], d.T @ p, ((d * (p * (1 - p))[:, None]).T @ d).ravel()])
+
+    for _ in range(30):  # Newton steps on the mean logistic loss
+        total = summed(pairs, slope_and_bend)
+        slope = penalty * w - total[1 : width + 1] / total[0]
+        bend = total[width + 1 :].reshape(width, width) / total[0] + penalty * np.eye(width)
         step = np.linalg.solve(bend, slope)
-        w -= step / max(1.0, np.abs(step).max())
+        w = w - step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-6:
             break
-    weights = w / spread
-    worth_good, worth_bad = (good - mean) @ weights, (bad - mean) @ weights
+    # Sums can differ in their last digits from run to run.
+    weights = np.round(w, 9) / spread
+
+    @F.pandas_udf("double")
+    def worth(features: pd.Series) -> pd.Series:
+        return pd.Series(((expanded(np.array(features.tolist(), float).reshape(-1, len(FEATURES))) - mean) * weights).sum(1))
+
+    worths = number_rows(train.select(worth("features").alias("worth")), ["worth"])
     # Quantile of the bad share, in the middle of the gap that lies there.
-    worth = np.sort(np.concatenate([worth_good, worth_bad]))
-    k = len(bad)
-    cut = float(worth[k - 1] + worth[min(k, len(worth) - 1)]) / 2
-    scale = float(np.std(worth)) or 1.0
+    cut = sum(r.worth for r in worths.where(F.col("seq").isin(n_bad, n_bad + 1)).collect()) / 2
+    scale = worths.agg(F.stddev_pop("worth")).first()[0] or 1.0
     return {"mean": mean, "weights": weights, "cut": cut, "slope": 3.0 / scale, "at_cut": float(np.log(THRESHOLD / (1 - THRESHOLD)))}
 
 
@@ -127,20 +160,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     df = packed(docs, keep, id=id_col, held_out=held_out, text=text_or_empty(text_col))
     df = written(with_features(df), "quality-features")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label in (0, 1)")
-    train = df.where("not held_out").select("id", "features").join(known, "id")
-
-    def sample(label: int) -> np.ndarray:
-        """A fixed number of rows, the same ones whenever the input is the same."""
-        rows = train.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(MAX_PER_LABEL)
-        return np.array([r.features for r in rows.select("features").collect()]).reshape(-1, len(FEATURES))
-
-    model = fit_preferences(sample(1), sample(0))
+    model = fit_preferences(df.where("not held_out").select("id", "features").join(known, "id"))
 
     @F.pandas_udf("double")
     def score(features):
         x = np.array(features.tolist(), float).reshape(-1, len(FEATURES))
-        import pandas as pd
-
         return pd.Series(scored(x, model))
 
     df = df.withColumn("score", score("features")).withColumn("predicted", F.when(F.col("score") >= THRESHOLD, 1).otherwise(0))

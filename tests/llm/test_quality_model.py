@@ -52,3 +52,12 @@ def test_top_word_counts_all_words():
     from ledgerloom.llm.quality_model import FEATURES, text_features
 
     assert text_features("a b c x d x e x f g")[FEATURES.index("top_word")] == 0.3
+
+
+def test_every_labelled_document_is_in_a_pair(spark):
+    from ledgerloom.llm.quality_model import preference_pairs
+
+    train = spark.range(25_000).selectExpr("id", "array(double(id)) features", "int(id % 5 > 0) label")
+    pairs = preference_pairs(train, 20_000, 5_000).selectExpr("good[0] good", "bad[0] bad")
+    assert pairs.select("good").distinct().count() == 20_000 and pairs.select("bad").distinct().count() == 5_000
+    assert pairs.distinct().count() == pairs.count() >= 100_000 and pairs.where("good % 5 = 0 or bad % 5 > 0").count() == 0
